@@ -269,3 +269,47 @@ def orphan_sales_audit(spark, root):
     return bronze_checks.orphan_sales(_read(spark, root, bronze.SALES),
                                       _read(spark, root, bronze.CUSTOMERS),
                                       _read(spark, root, bronze.PRODUCTS))
+
+
+# --- landing files --------------------------------------------------------
+
+def _ingest(spark, root, feed):
+    from stockroom.plans.ingest import LandingLoader
+    loader = LandingLoader(spark, run_dir(spark, "landing"))
+    loader.load(_read(spark, root, bronze.FEED_LINES), feed)
+    return loader.bronze(feed)
+
+
+def ingest_customer_files(spark, root):
+    return _ingest(spark, root, "customers")
+
+
+def ingest_product_files(spark, root):
+    return _ingest(spark, root, "products")
+
+
+def ingest_supplier_files(spark, root):
+    return _ingest(spark, root, "suppliers")
+
+
+def ingest_sale_files(spark, root):
+    return _ingest(spark, root, "sales")
+
+
+def ingest_restart_after_stop(spark, root, first_files: int = 1):
+    """Load each feed with stops: after ``first_files`` files, then a run
+    stopped before its commit, then to completion, then once more."""
+    from stockroom.plans.ingest import FEEDS, LandingLoader
+    lines = _read(spark, root, bronze.FEED_LINES)
+    loader = LandingLoader(spark, run_dir(spark, "landing"))
+    for feed in FEEDS:
+        loader.load(lines, feed, max_files=first_files)
+        loader.load(lines, feed, max_files=first_files, commit=False)
+        loader.load(lines, feed)
+        loader.load(lines, feed)
+    return loader.file_report()
+
+
+def infer_feed_schema(spark, root):
+    from stockroom.sources.landing import inferred_types
+    return inferred_types(_read(spark, root, bronze.FEED_LINES))
