@@ -313,3 +313,12 @@ def ingest_restart_after_stop(spark, root, first_files: int = 1):
 def infer_feed_schema(spark, root):
     from stockroom.sources.landing import inferred_types
     return inferred_types(_read(spark, root, bronze.FEED_LINES))
+
+
+def export_feed_csv(spark, root, table: str = bronze.SALES):
+    """Write a bronze table as a CSV folder and read it back with its types."""
+    from stockroom.sources.csv_io import read_csv, write_csv
+    df = _read(spark, root, table)
+    path = run_dir(spark, f"export-{table}")
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
