@@ -322,3 +322,66 @@ def export_feed_csv(spark, root, table: str = bronze.SALES):
     path = run_dir(spark, f"export-{table}")
     write_csv(df, path)
     return read_csv(spark, path, df.schema)
+
+
+# --- synthetic feeds and defect injection -----------------------------------
+
+def _distinct_keys(spark, root, table, key):
+    return _read(spark, root, table).where(F.col(key).isNotNull()).select(key).distinct().count()
+
+
+def _written_feed(spark, df, name):
+    from stockroom.sources.csv_io import read_csv, write_csv
+    path = run_dir(spark, f"generated-{name}")
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
+
+
+def generate_customer_feed(spark, root, n=None, seed=42, domain="email.com"):
+    """A customer feed sized like the bronze table, written as CSV."""
+    from stockroom.plans import synth
+    n = n or _distinct_keys(spark, root, bronze.CUSTOMERS, "customer_id")
+    return _written_feed(spark, synth.gen_customers(spark, n, seed, domain), "customers")
+
+
+def generate_product_feed(spark, root, n=None, seed=42, suppliers=None):
+    from stockroom.plans import synth
+    n = n or _distinct_keys(spark, root, bronze.PRODUCTS, "product_id")
+    return _written_feed(spark, synth.gen_products(spark, n, seed, suppliers), "products")
+
+
+def generate_sale_feed(spark, root, n=None, seed=42, keys=500):
+    from stockroom.plans import synth
+    n = n or _distinct_keys(spark, root, bronze.SALES, "sale_id")
+    return _written_feed(spark, synth.gen_sales(spark, n, seed, keys), "sales")
+
+
+def generate_supplier_feed(spark, root, n=None, seed=42, domain="company.com"):
+    from stockroom.plans import synth
+    n = n or _distinct_keys(spark, root, bronze.SUPPLIERS, "supplier_id")
+    return _written_feed(spark, synth.gen_suppliers(spark, n, seed, domain), "suppliers")
+
+
+def inject_nulls(spark, root, column="quantity", k=100, seed=42):
+    from stockroom.plans import synth
+    return synth.inject_nulls(_read(spark, root, bronze.SALES), column, k, seed)
+
+
+def inject_duplicates(spark, root, k=60, pool_max_id=None, seed=42):
+    from stockroom.plans import synth
+    raw = _read(spark, root, bronze.CUSTOMERS)
+    pool = F.col("customer_id") <= F.lit(pool_max_id) if pool_max_id is not None else None
+    return synth.inject_duplicates(raw, k, pool, seed)
+
+
+def inject_key_collisions(spark, root, k=15, lo=1, hi=50, seed=42):
+    from stockroom.plans import synth
+    return synth.inject_key_collisions(_read(spark, root, bronze.PRODUCTS), "product_id", k, lo, hi, seed)
+
+
+def inject_orphan_keys(spark, root, k=50, seed=42, lo=None, hi=None):
+    from stockroom.plans import synth
+    top = _read(spark, root, bronze.PRODUCTS).agg(F.max("product_id")).first()[0] or 0
+    lo = lo if lo is not None else top + 1
+    hi = hi if hi is not None else top + 50
+    return synth.inject_orphan_keys(_read(spark, root, bronze.SALES), "product_id", k, lo, hi, seed)
