@@ -64,8 +64,9 @@ def sales_summary(sales: DataFrame, products: DataFrame, current_only: bool = Fa
     yearly = (pre.join(dim.select("product_id", "category"), "product_id")
               .groupBy("region", "category", "year")
               .agg(F.sum("t").alias("total")))
-    prior = F.lag("total").over(W.partitionBy("region", "category")
-                                .orderBy(F.col("year").asc_nulls_first()))
+    yearly = yearly.withColumn("prior", F.lag("total").over(
+        W.partitionBy("region", "category").orderBy(F.col("year").asc_nulls_first())))
+    prior = F.col("prior")
     growth = F.when(prior.isNull() | (prior == 0), F.lit(None)).otherwise(
         F.round((F.col("total") - prior) * 100 / prior, 2))
     return (yearly.select("region", "category", F.col("year").cast("int").alias("year"),
@@ -172,20 +173,46 @@ def lapsed_customers(customers: DataFrame, sales: DataFrame, as_of, days: int =
             .orderBy(F.col("days_since_last_purchase").desc(), F.col("customer_id")))
 
 
-def purchase_sequence(sales: DataFrame) -> DataFrame:
-    """Each customer's dated sales in order with neighbours and position."""
-    rows = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
-    order = [F.col(c).asc_nulls_first() for c in
-             ("sale_date", "sale_id", "sale_amount", "product_id", "quantity", "region")]
-    w = W.partitionBy("customer_id").orderBy(*order)
-    prev = F.lag("sale_date").over(w)
-    return rows.select(
+SEQUENCE_BLOCK = 1 << 16   # sale ids per chunk of a customer's day
+
+
+def purchase_sequence(sales: DataFrame, block: int = SEQUENCE_BLOCK) -> DataFrame:
+    """Each customer's dated sales in order with neighbours and position.
+
+    Order per customer: sale_date, sale_id, sale_amount, product_id,
+    quantity, region, NULLs first. A customer can hold a large share of all
+    sales, so rows are numbered within chunks (customer, date, block of sale
+    ids; a NULL id takes the lowest block, so it sorts first), whose order is
+    the row order; a small aggregate per chunk gives each chunk its offset
+    and the dates of the chunks around it. Fact rows are shuffled once, by
+    chunk, and the join back reuses that partitioning.
+    """
+    rows = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+            .withColumn("_blk", F.coalesce(F.floor(F.col("sale_id") / F.lit(block)),
+                                           F.lit(-(2 ** 63)))))
+    chunk = ["customer_id", "sale_date", "_blk"]
+    by_chunk = W.partitionBy("customer_id").orderBy(
+        F.col("sale_date").asc_nulls_first(), F.col("_blk").asc_nulls_first())
+    chunks = (rows.groupBy(*chunk).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*chunk, "_n",
+                      F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(W.unboundedPreceding, -1)),
+                                 F.lit(0)).alias("_offset"),
+                      F.lag("sale_date").over(by_chunk).alias("_before"),
+                      F.lead("sale_date").over(by_chunk).alias("_after"),
+                      F.min("sale_date").over(W.partitionBy("customer_id")).alias("first_sale_date")))
+    within = W.partitionBy(*chunk).orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("sale_id", "sale_amount", "product_id", "quantity", "region")])
+    local = rows.withColumn("_rn", F.row_number().over(within))
+    joined = local.join(chunks, chunk)
+    prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("sale_date"))
+    return joined.select(
         "customer_id", "sale_id", "sale_date", "sale_amount",
-        F.row_number().over(w).alias("purchase_number"),
+        (F.col("_offset") + F.col("_rn")).cast("int").alias("purchase_number"),
         prev.alias("prev_sale_date"),
-        F.lead("sale_date").over(w).alias("next_sale_date"),
-        F.min("sale_date").over(W.partitionBy("customer_id")).alias("first_sale_date"),
-        F.datediff("sale_date", prev).alias("gap_days"))
+        F.when(F.col("_rn") == F.col("_n"), F.col("_after")).otherwise(F.col("sale_date"))
+        .alias("next_sale_date"),
+        "first_sale_date",
+        F.datediff(F.col("sale_date"), prev).alias("gap_days"))
 
 
 # --- daily revenue -------------------------------------------------------

@@ -385,3 +385,28 @@ def inject_orphan_keys(spark, root, k=50, seed=42, lo=None, hi=None):
     lo = lo if lo is not None else top + 1
     hi = hi if hi is not None else top + 50
     return synth.inject_orphan_keys(_read(spark, root, bronze.SALES), "product_id", k, lo, hi, seed)
+
+
+def publish_dimension_swap(spark, root):
+    """Rebuild both dimensions load by load; list every published state.
+
+    Each load's next state is written to a folder of its own and the
+    dimension's name is repointed in one catalog statement, so a reader
+    always resolves the name to one whole state. One row per state:
+    ``object_name``, ``version`` (1 = first load), ``last_load_ts``,
+    ``row_count`` of that folder, and ``current`` for the state the name
+    resolves to now (whose rows must equal the name's rows).
+    """
+    store = _store(spark)
+    customers = refresh.refresh_customers(_read(spark, root, bronze.CUSTOMERS), store)
+    products = refresh.refresh_products(_read(spark, root, bronze.PRODUCTS), store)
+    now = {store.name("silver", "customers_clean"): customers.count(),
+           store.name("silver", "products_scd2"): products.count()}
+    rows, seen = [], {}
+    for name, path, props in store.history:
+        seen[name] = seen.get(name, 0) + 1
+        rows.append((name.split(".")[-1], seen[name], props.get(refresh.LAST_LOAD),
+                     spark.read.parquet(path).count(), path == store.history_last(name), now[name]))
+    out = spark.createDataFrame(rows, "object_name string, version int, last_load_ts string, "
+                                      "row_count bigint, current boolean, name_rows bigint")
+    return out.where(~F.col("current") | (F.col("row_count") == F.col("name_rows"))).drop("name_rows")

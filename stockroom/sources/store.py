@@ -26,6 +26,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.env = env or "dev"
+        self.history: list[tuple[str, str, dict[str, str]]] = []
 
     def database(self, layer: str) -> str:
         return f"{self.env}_{layer}"
@@ -41,9 +42,14 @@ class TableStore:
 
     def publish(self, layer: str, table: str, df: DataFrame, comment: str | None = None,
                 properties: Mapping[str, str] | None = None) -> DataFrame:
-        """Write ``df`` to a new folder and point the name at it; returns the table."""
+        """Write ``df`` to a new folder and point the name at it.
+
+        Returns the new state read straight from its folder with the known
+        schema, which spares the next step a schema inference.
+        """
         path = f"{self.root}/{self.database(layer)}/{table}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        schema = df.schema
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         clauses = []
         if comment:
@@ -54,7 +60,13 @@ class TableStore:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(layer, table)} {' '.join(clauses)} "
             f"AS SELECT * FROM parquet.`{path}`")
-        return self.read(layer, table)
+        self.history.append((self.name(layer, table), path, dict(properties or {})))
+        return self.spark.read.schema(schema).parquet(path)
+
+    def history_last(self, name: str) -> str | None:
+        """The folder a qualified name resolves to after this store's last publish."""
+        paths = [p for n, p, _ in self.history if n == name]
+        return paths[-1] if paths else None
 
     def properties(self, layer: str, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
