@@ -73,8 +73,10 @@ def _fields(lines: DataFrame) -> tuple[DataFrame, int]:
     schema = ", ".join(f"c{i} string" for i in range(width))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .join(hdr, "file_name")
-            .withColumn("_f", F.from_csv(F.col("line"), schema, CSV_OPTIONS))
-            .withColumn("_values", F.array(*[F.col(f"_f.c{i}") for i in range(width)]))
+            # A generator keeps the parse in one place: field references
+            # cannot be inlined through it, so each line is parsed once.
+            .select("*", F.inline(F.array(F.from_csv(F.col("line"), schema, CSV_OPTIONS))))
+            .withColumn("_values", F.array(*[F.col(f"c{i}") for i in range(width)]))
             .withColumn("_count", field_count(F.col("line"))))
     return data, width
 
