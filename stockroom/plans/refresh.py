@@ -30,31 +30,40 @@ def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: str
                          comment=governance.COMMENTS.get(table), properties=props)
 
 
-def refresh_customers(raw: DataFrame, store: TableStore, table: str = "customers_clean") -> DataFrame:
+def refresh_customers(raw: DataFrame, store: TableStore, table: str = "customers_clean",
+                      backfill: bool = False) -> DataFrame:
     """Apply every customer load not yet in the stored dimension, in order.
 
     The table is rewritten after each load (a new folder, then the name is
     repointed), so a reader or a restart sees the state after some whole
     number of loads. Progress is the newest applied ``load_ts``, kept with
-    the table; a rerun applies only later loads.
+    the table; a rerun applies only later loads. With ``backfill``, a
+    dimension that does not exist yet is built from all its loads in one
+    pass and written once.
     """
+    pending = _pending(raw, store, table)
+    if backfill and pending and not store.exists(SILVER, table):
+        return _publish_silver(store, table, silver.customers_dimension(raw), pending[-1][0])
     dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
-    for load_ts, _ in _pending(raw, store, table):
+    for load_ts, _ in pending:
         batch = silver.customers_batch(silver.load_rows(raw, load_ts), F.to_timestamp(F.lit(load_ts)))
         dim = _publish_silver(store, table, silver.apply_customer_batch(dim, batch), load_ts)
     return dim if dim is not None else store.read(SILVER, table)
 
 
 def refresh_products(raw: DataFrame, store: TableStore, table: str = "products_scd2",
-                     null_safe: bool = False, reapply_last: bool = False) -> DataFrame:
+                     null_safe: bool = False, reapply_last: bool = False,
+                     backfill: bool = False) -> DataFrame:
     """Apply every product load not yet in the stored dimension, in order.
 
     Each load runs on the UTC date of its ``load_ts``. With ``reapply_last``
     the newest load is applied once more (replaying a batch must change
-    nothing).
+    nothing). ``backfill`` builds a missing dimension in one pass.
     """
-    dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
     pending = _pending(raw, store, table)
+    if backfill and pending and not store.exists(SILVER, table) and not reapply_last:
+        return _publish_silver(store, table, silver.products_dimension(raw, null_safe), pending[-1][0])
+    dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
     if reapply_last:
         pending = silver.loads_in_order(raw)[-1:]
     for load_ts, run_date in pending:
@@ -71,25 +80,33 @@ LAYERS = (SILVER, GOLD, "governance")
 
 
 def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore,
-                 run_ts, layers: Iterable[str] = LAYERS) -> DataFrame:
+                 run_ts, layers: Iterable[str] = LAYERS, create_only: bool = False) -> DataFrame:
     """Silver, then gold, then governance; each layer can also run alone.
 
     Silver tables are written into ``<env>_silver``; gold reports and views
     are published into ``<env>_gold`` and read the stored silver tables, so
     running gold alone uses the last silver state. A failed step leaves
-    every table written before it readable. Returns one row per object
-    written with its row count.
+    every table written before it readable. Dimensions missing from the
+    store are backfilled in one pass; existing ones take their new loads one
+    by one. With ``create_only`` the cleaned sales and suppliers are created
+    once and never refreshed. Returns one row per object written with its
+    row count.
     """
     layers = set(layers)
     written: list[tuple[str, str, DataFrame]] = []
     run_ts = F.lit(run_ts).cast("timestamp")
     if SILVER in layers:
-        written.append((SILVER, "sales_clean", _publish_silver(
-            store, "sales_clean", silver.clean_sales(bronze["sales_raw"], run_ts), None)))
-        written.append((SILVER, "suppliers_clean", _publish_silver(
-            store, "suppliers_clean", silver.clean_suppliers(bronze["suppliers_raw"], run_ts), None)))
-        written.append((SILVER, "customers_clean", refresh_customers(bronze["customers_raw"], store)))
-        written.append((SILVER, "products_scd2", refresh_products(bronze["products_raw"], store)))
+        cleaned = {"sales_clean": silver.clean_sales(bronze["sales_raw"], run_ts),
+                   "suppliers_clean": silver.clean_suppliers(bronze["suppliers_raw"], run_ts)}
+        for name, df in cleaned.items():
+            if create_only and store.exists(SILVER, name):
+                written.append((SILVER, name, store.read(SILVER, name)))
+            else:
+                written.append((SILVER, name, _publish_silver(store, name, df, None)))
+        written.append((SILVER, "customers_clean",
+                        refresh_customers(bronze["customers_raw"], store, backfill=True)))
+        written.append((SILVER, "products_scd2",
+                        refresh_products(bronze["products_raw"], store, backfill=True)))
     if GOLD in layers:
         sales = store.read(SILVER, "sales_clean")
         customers = store.read(SILVER, "customers_clean")

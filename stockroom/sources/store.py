@@ -12,7 +12,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def _quote(text: str) -> str:
@@ -68,6 +69,25 @@ class TableStore:
         paths = [p for n, p, _ in self.history if n == name]
         return paths[-1] if paths else None
 
+    def create_if_absent(self, layer: str, table: str, df: DataFrame, **annotations) -> DataFrame:
+        """Create-table-as-select that leaves an existing table untouched."""
+        if self.exists(layer, table):
+            return self.read(layer, table)
+        return self.publish(layer, table, df, **annotations)
+
+    def publish_sql(self, layer: str, view: str, sql: str, comment: str | None = None,
+                    properties: Mapping[str, str] | None = None) -> DataFrame:
+        """A view defined by SQL text over stored tables; it follows them on every read."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        clauses = []
+        if comment:
+            clauses.append(f"COMMENT {_quote(comment)}")
+        if properties:
+            props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in sorted(properties.items()))
+            clauses.append(f"TBLPROPERTIES ({props})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} {' '.join(clauses)} AS {sql}")
+        return self.read(layer, view)
+
     def properties(self, layer: str, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(layer, table)}").collect()
         return {r["key"]: r["value"] for r in rows}
@@ -78,3 +98,11 @@ class TableStore:
             if r["col_name"] == "Comment":
                 return r["data_type"]
         return None
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns taken by position and cast to a declared schema's names and types,
+    as an insert into a declared table does."""
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for a table of {len(schema.fields)}")
+    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
