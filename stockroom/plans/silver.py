@@ -29,6 +29,12 @@ CUSTOMER_ORDER = [("signup_date", DESC), ("name", ASC), ("email", ASC), ("city",
 PRODUCT_ORDER = [(c, ASC) for c in PRODUCT_TRACKED]
 
 
+def utc_date(ts) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
 def _ts(value):
     return value if isinstance(value, F.Column) else F.lit(value).cast("timestamp")
 
@@ -144,16 +150,18 @@ def products_dimension(raw: DataFrame, null_safe: bool = False) -> DataFrame:
     the loads one by one with :func:`apply_product_batch`.
     """
     batches = products_batch(raw, by_load=True)
-    return scd2_replay(batches.withColumn("_run_date", F.to_date("load_ts")), "product_id",
+    return scd2_replay(batches.withColumn("_run_date", utc_date("load_ts")), "product_id",
                        PRODUCT_TRACKED, "load_ts", "_run_date", null_safe).select(*PRODUCT_DIM_COLUMNS)
 
 
 def loads_in_order(raw: DataFrame) -> list[tuple[str, str]]:
-    """The loads of a feed, oldest first, as ``(load_ts, run_date)`` text in
-    the session time zone (one entry per distinct ``load_ts``)."""
-    loads = (raw.select(F.date_format("load_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ts"),
-                        F.date_format("load_ts", "yyyy-MM-dd").alias("d"))
-             .distinct().orderBy("ts").collect())
+    """The loads of a feed, oldest first, as ``(load_ts, run_date)``: the
+    timestamp as text in the session time zone (it is parsed back in the
+    same zone) and the UTC date of the load (one entry per ``load_ts``)."""
+    loads = (raw.select(F.unix_micros("load_ts").alias("us"),
+                        F.date_format("load_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ts"),
+                        F.date_format(utc_date("load_ts"), "yyyy-MM-dd").alias("d"))
+             .distinct().orderBy("us").collect())
     return [(r["ts"], r["d"]) for r in loads]
 
 
