@@ -53,3 +53,39 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     return (flagged.where(F.col("missing_customer") | F.col("missing_product"))
             .select("sale_id", "customer_id", "product_id", "sale_date", "source_file",
                     "missing_customer", "missing_product"))
+
+
+LATENESS_DAYS = (1, 30, 150)
+
+
+def late_sales_by_file(sales: DataFrame, thresholds=LATENESS_DAYS) -> DataFrame:
+    """Per landing file: rows, rows without a sale date, the largest delay,
+    and rows landing more than each threshold of days after their sale.
+
+    The delay is the UTC date of ``load_ts`` minus ``sale_date``; it watches
+    feed latency, which decides how far back daily revenue must be revised.
+    """
+    load_day = F.date_from_unix_date(
+        F.floor(F.unix_micros("load_ts") / F.lit(86_400_000_000)).cast("int"))
+    delay = F.datediff(load_day, F.col("sale_date"))
+    return (sales.withColumn("_delay", delay)
+            .groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col("sale_date").isNull(), 1)).alias("undated_rows"),
+                 F.max("_delay").alias("max_delay_days"),
+                 *[F.count(F.when(F.col("_delay") > t, 1)).alias(f"later_than_{t}d") for t in thresholds]))
+
+
+def supplier_orphan_products(products: DataFrame, suppliers_raw: DataFrame, sales: DataFrame) -> DataFrame:
+    """Open products naming a supplier that no supplier load delivered,
+    with their exact revenue over cleaned sales (0 when unsold)."""
+    from stockroom.plans.gold import product_totals
+
+    known = (suppliers_raw.where(F.col("supplier_id").isNotNull())
+             .select(F.col("supplier_id").cast("string").alias("supplier_id")).distinct())
+    totals = product_totals(sales).select(F.col("product_id").cast("string").alias("product_id"), "r")
+    orphans = (products.where(F.col("is_current") & F.col("supplier_id").isNotNull())
+               .join(known, "supplier_id", "left_anti"))
+    return (orphans.join(totals, "product_id", "left")
+            .select("product_id", "product_name", "category", "supplier_id",
+                    F.coalesce(F.col("r"), F.lit(0).cast("decimal(28,2)")).cast("double").alias("revenue")))

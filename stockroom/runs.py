@@ -265,6 +265,15 @@ def feed_quality_report(spark, root):
     return bronze_checks.feed_quality(_bronze_tables(spark, root))
 
 
+def late_sales_by_file(spark, root):
+    return bronze_checks.late_sales_by_file(_read(spark, root, bronze.SALES))
+
+
+def supplier_orphan_products(spark, root):
+    return bronze_checks.supplier_orphan_products(
+        _products(spark, root), _read(spark, root, bronze.SUPPLIERS), _sales_clean(spark, root))
+
+
 def orphan_sales_audit(spark, root):
     return bronze_checks.orphan_sales(_read(spark, root, bronze.SALES),
                                       _read(spark, root, bronze.CUSTOMERS),
