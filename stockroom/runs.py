@@ -13,9 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.plans import bronze as bronze_checks
-from stockroom.plans import gold, governance, refresh, silver
+from stockroom.plans import gold, governance, refresh, silver, synth
+from stockroom.plans.ingest import FEEDS, LandingLoader
 from stockroom.session import run_dir
 from stockroom.sources import bronze
+from stockroom.sources.csv_io import read_csv, write_csv
+from stockroom.sources.landing import inferred_types
 from stockroom.sources.store import TableStore
 
 CANONICAL_REGIONS = ("North", "South", "East", "West", "Central")
@@ -283,7 +286,6 @@ def orphan_sales_audit(spark, root):
 # --- landing files --------------------------------------------------------
 
 def _ingest(spark, root, feed):
-    from stockroom.plans.ingest import LandingLoader
     loader = LandingLoader(spark, run_dir(spark, "landing"))
     loader.load(_read(spark, root, bronze.FEED_LINES), feed)
     return loader.bronze(feed)
@@ -308,7 +310,6 @@ def ingest_sale_files(spark, root):
 def ingest_restart_after_stop(spark, root, first_files: int = 1):
     """Load each feed with stops: after ``first_files`` files, then a run
     stopped before its commit, then to completion, then once more."""
-    from stockroom.plans.ingest import FEEDS, LandingLoader
     lines = _read(spark, root, bronze.FEED_LINES)
     loader = LandingLoader(spark, run_dir(spark, "landing"))
     for feed in FEEDS:
@@ -320,13 +321,11 @@ def ingest_restart_after_stop(spark, root, first_files: int = 1):
 
 
 def infer_feed_schema(spark, root):
-    from stockroom.sources.landing import inferred_types
     return inferred_types(_read(spark, root, bronze.FEED_LINES))
 
 
 def export_feed_csv(spark, root, table: str = bronze.SALES):
     """Write a bronze table as a CSV folder and read it back with its types."""
-    from stockroom.sources.csv_io import read_csv, write_csv
     df = _read(spark, root, table)
     path = run_dir(spark, f"export-{table}")
     write_csv(df, path)
@@ -340,7 +339,6 @@ def _distinct_keys(spark, root, table, key):
 
 
 def _written_feed(spark, df, name):
-    from stockroom.sources.csv_io import read_csv, write_csv
     path = run_dir(spark, f"generated-{name}")
     write_csv(df, path)
     return read_csv(spark, path, df.schema)
@@ -348,48 +346,40 @@ def _written_feed(spark, df, name):
 
 def generate_customer_feed(spark, root, n=None, seed=42, domain="email.com"):
     """A customer feed sized like the bronze table, written as CSV."""
-    from stockroom.plans import synth
     n = n or _distinct_keys(spark, root, bronze.CUSTOMERS, "customer_id")
     return _written_feed(spark, synth.gen_customers(spark, n, seed, domain), "customers")
 
 
 def generate_product_feed(spark, root, n=None, seed=42, suppliers=None):
-    from stockroom.plans import synth
     n = n or _distinct_keys(spark, root, bronze.PRODUCTS, "product_id")
     return _written_feed(spark, synth.gen_products(spark, n, seed, suppliers), "products")
 
 
 def generate_sale_feed(spark, root, n=None, seed=42, keys=500):
-    from stockroom.plans import synth
     n = n or _distinct_keys(spark, root, bronze.SALES, "sale_id")
     return _written_feed(spark, synth.gen_sales(spark, n, seed, keys), "sales")
 
 
 def generate_supplier_feed(spark, root, n=None, seed=42, domain="company.com"):
-    from stockroom.plans import synth
     n = n or _distinct_keys(spark, root, bronze.SUPPLIERS, "supplier_id")
     return _written_feed(spark, synth.gen_suppliers(spark, n, seed, domain), "suppliers")
 
 
 def inject_nulls(spark, root, column="quantity", k=100, seed=42):
-    from stockroom.plans import synth
     return synth.inject_nulls(_read(spark, root, bronze.SALES), column, k, seed)
 
 
 def inject_duplicates(spark, root, k=60, pool_max_id=None, seed=42):
-    from stockroom.plans import synth
     raw = _read(spark, root, bronze.CUSTOMERS)
     pool = F.col("customer_id") <= F.lit(pool_max_id) if pool_max_id is not None else None
     return synth.inject_duplicates(raw, k, pool, seed)
 
 
 def inject_key_collisions(spark, root, k=15, lo=1, hi=50, seed=42):
-    from stockroom.plans import synth
     return synth.inject_key_collisions(_read(spark, root, bronze.PRODUCTS), "product_id", k, lo, hi, seed)
 
 
 def inject_orphan_keys(spark, root, k=50, seed=42, lo=None, hi=None):
-    from stockroom.plans import synth
     top = _read(spark, root, bronze.PRODUCTS).agg(F.max("product_id")).first()[0] or 0
     lo = lo if lo is not None else top + 1
     hi = hi if hi is not None else top + 50
