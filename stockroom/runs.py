@@ -76,11 +76,13 @@ def clean_suppliers(spark, root, run_ts=None):
 
 
 def dedup_sales_by_id(spark, root, run_ts=None):
+    """Cleaned sales with one row per sale id (latest date, then latest load)."""
     raw = _read(spark, root, bronze.SALES)
     return silver.dedup_sales(raw, run_ts if run_ts is not None else bronze.latest_load_ts(raw))
 
 
 def customers_latest_snapshot(spark, root, run_ts=None):
+    """All customer rows deduplicated at once into one latest row per id."""
     raw = _read(spark, root, bronze.CUSTOMERS)
     return silver.customers_snapshot(raw, run_ts if run_ts is not None else bronze.latest_load_ts(raw))
 
@@ -106,6 +108,7 @@ def products_dimension(spark, root):
 
 
 def products_scd2_null_safe(spark, root):
+    """The product dimension where a change to or from NULL opens a version."""
     return _products(spark, root, null_safe=True)
 
 
@@ -120,6 +123,7 @@ def scd2_reapply_idempotent(spark, root):
 # --- gold -----------------------------------------------------------------
 
 def sales_summary_report(spark, root):
+    """Revenue and growth by region, category and year, published to gold."""
     df = gold.sales_summary(_sales_clean(spark, root), _products(spark, root))
     return _published(_store(spark), "gold", "sales_summary", df,
                       F.col("region").asc_nulls_first(), F.col("category").asc_nulls_first(),
@@ -127,116 +131,141 @@ def sales_summary_report(spark, root):
 
 
 def sales_summary_current_versions(spark, root):
+    """Revenue by region, category and year under each product's current version."""
     return gold.sales_summary(_sales_clean(spark, root), _products(spark, root), current_only=True)
 
 
 def customer_metrics_report(spark, root):
+    """Lifetime value, type and value segment per customer, published to gold."""
     df = gold.customer_metrics(_sales_clean(spark, root), _customers(spark, root))
     return _published(_store(spark), "gold", "customer_metrics", df,
                       F.col("customer_clv").desc_nulls_last())
 
 
 def customer_last_purchase_report(spark, root):
+    """Last purchase and activity for every customer, published to gold."""
     df = gold.customer_last_purchase(_customers(spark, root), _sales_clean(spark, root))
     return _published(_store(spark), "gold", "customer_last_purchase", df,
                       F.col("days_since_last_purchase").desc_nulls_last())
 
 
 def customer_last_purchase_masked(spark, root, groups=()):
+    """The last-purchase report with emails masked for the reader's groups."""
     report = gold.customer_last_purchase(_customers(spark, root), _sales_clean(spark, root))
     return governance.mask_report_email(report, groups)
 
 
 def customer_recency_as_of(spark, root, as_of=None):
+    """Days since each customer's last purchase, measured from a given date."""
     as_of = as_of or _default_as_of(spark, root)
     return gold.customer_recency(_customers(spark, root), _sales_clean(spark, root), as_of)
 
 
 def customers_lapsed_90_days(spark, root, as_of=None):
+    """Customers who bought before but not in the 90 days up to a given date."""
     as_of = as_of or _default_as_of(spark, root)
     return gold.lapsed_customers(_customers(spark, root), _sales_clean(spark, root), as_of)
 
 
 def customer_purchase_sequence(spark, root):
+    """Each customer's sales in order with previous and next dates and position."""
     return gold.purchase_sequence(_sales_clean(spark, root))
 
 
 def segment_order_value(spark, root):
+    """Average order value per value segment: revenue divided by orders."""
     return gold.segment_order_value(_sales_clean(spark, root))
 
 
 def daily_kpis_report(spark, root):
+    """Daily revenue with rolling, running and grand totals, published to gold."""
     df = gold.daily_kpis(_sales_clean(spark, root))
     return _published(_store(spark), "gold", "daily_kpis", df, F.col("sale_date").asc_nulls_first())
 
 
 def daily_kpis_calendar_windows(spark, root):
+    """Daily revenue with true 7-day and 30-day calendar windows."""
     return gold.daily_kpis(_sales_clean(spark, root), calendar=True)
 
 
 def daily_moving_averages(spark, root):
+    """Daily revenue with 7-row and 30-row moving averages."""
     return gold.daily_moving_averages(_sales_clean(spark, root))
 
 
 def product_sales_totals(spark, root):
+    """Units, revenue and distinct orders per sales product id."""
     return gold.product_sales_totals(_sales_clean(spark, root))
 
 
 def supplier_performance(spark, root):
+    """Per supplier of current products: counts, units, revenue, mean revenue."""
     return gold.supplier_performance(_products(spark, root), _sales_clean(spark, root))
 
 
 def product_price_history(spark, root):
+    """Every product version with the price before it and the change."""
     return gold.price_history(_products(spark, root))
 
 
 def category_sales_rank(spark, root):
+    """Rank of every current product in its category by units sold."""
     return gold.category_sales_rank(_products(spark, root), _sales_clean(spark, root))
 
 
 def product_percent_rank(spark, root):
+    """Percent rank, category share and mean of current products' revenue."""
     return gold.product_percent_rank(_products(spark, root), _sales_clean(spark, root))
 
 
 def product_analytics_report(spark, root):
+    """Per current product with sales: rank, price change, supplier totals."""
     df = gold.product_analytics(_sales_clean(spark, root), _products(spark, root),
                                 _suppliers_clean(spark, root))
     return _published(_store(spark), "gold", "product_analytics", df)
 
 
 def approx_daily_distinct_orders(spark, root):
+    """Estimated distinct orders per sale date (HLL sketches)."""
     return gold.approx_daily_orders(_sales_clean(spark, root))
 
 
 def approx_distinct_buyers_by_region(spark, root):
+    """Estimated distinct buyers per region and month (HLL sketches)."""
     return gold.approx_buyers_by_region(_sales_clean(spark, root))
 
 
 def approx_customer_value_quantiles(spark, root):
+    """Approximate quantiles of customer lifetime value."""
     return gold.approx_value_quantiles(_sales_clean(spark, root))
 
 
 # --- governance -----------------------------------------------------------
 
 def sales_secure_view(spark, root):
+    """Cleaned sales without the audit stamp, published as the secure view."""
     return _published(_store(spark), "gold", "sales_secure",
                       governance.sales_secure(_sales_clean(spark, root)))
 
 
 def sales_secure_row_filter(spark, root, allowed=CANONICAL_REGIONS):
+    """Cleaned sales restricted to the regions a reader may see."""
     return governance.sales_row_filter(_sales_clean(spark, root), allowed)
 
 
 def customers_masked_view(spark, root, groups=()):
+    """The customer dimension with email and phone masked for the reader."""
     return _published(_store(spark), "gold", "customers_masked",
                       governance.customers_masked(_customers(spark, root), groups))
 
 
 def mask_email_values(spark, root):
+    """Every distinct stored email and its mask."""
     return governance.email_masks(_read(spark, root, bronze.CUSTOMERS))
 
 
 def mask_phone_values(spark, root):
+    """Every distinct stored phone and its mask."""
     return governance.phone_masks(_read(spark, root, bronze.CUSTOMERS))
 
 
@@ -249,6 +278,7 @@ def governance_annotations(spark, root):
 
 
 def full_refresh_run(spark, root, env="", layers=refresh.LAYERS, run_ts=None):
+    """Silver, gold and governance in one run (or chosen layers); objects and row counts."""
     tables = {n: _read(spark, root, n) for n in bronze.BRONZE_TABLES}
     run_ts = run_ts if run_ts is not None else bronze.latest_load_ts(tables[bronze.SALES])
     return refresh.full_refresh(spark, tables, _store(spark, env or "dev"), run_ts, layers)
@@ -261,23 +291,28 @@ def _bronze_tables(spark, root):
 
 
 def bronze_row_counts(spark, root):
+    """Row count of each bronze feed table."""
     return bronze_checks.row_counts(_bronze_tables(spark, root))
 
 
 def feed_quality_report(spark, root):
+    """Missing keys, exact copies and repeated keys of each bronze feed."""
     return bronze_checks.feed_quality(_bronze_tables(spark, root))
 
 
 def late_sales_by_file(spark, root):
+    """Per landing file: rows and how late they landed after their sale date."""
     return bronze_checks.late_sales_by_file(_read(spark, root, bronze.SALES))
 
 
 def supplier_orphan_products(spark, root):
+    """Current products whose supplier no supplier load delivered."""
     return bronze_checks.supplier_orphan_products(
         _products(spark, root), _read(spark, root, bronze.SUPPLIERS), _sales_clean(spark, root))
 
 
 def orphan_sales_audit(spark, root):
+    """Bronze sales naming a customer or product no feed delivered."""
     return bronze_checks.orphan_sales(_read(spark, root, bronze.SALES),
                                       _read(spark, root, bronze.CUSTOMERS),
                                       _read(spark, root, bronze.PRODUCTS))
@@ -292,18 +327,22 @@ def _ingest(spark, root, feed):
 
 
 def ingest_customer_files(spark, root):
+    """Load the customer landing files into bronze, each file once."""
     return _ingest(spark, root, "customers")
 
 
 def ingest_product_files(spark, root):
+    """Load the product landing files into bronze, each file once."""
     return _ingest(spark, root, "products")
 
 
 def ingest_supplier_files(spark, root):
+    """Load the supplier landing files into bronze, each file once."""
     return _ingest(spark, root, "suppliers")
 
 
 def ingest_sale_files(spark, root):
+    """Load the sales landing files into bronze, each file once."""
     return _ingest(spark, root, "sales")
 
 
@@ -321,6 +360,7 @@ def ingest_restart_after_stop(spark, root, first_files: int = 1):
 
 
 def infer_feed_schema(spark, root):
+    """Column types a header-with-inference load would find per landing feed."""
     return inferred_types(_read(spark, root, bronze.FEED_LINES))
 
 
@@ -351,35 +391,42 @@ def generate_customer_feed(spark, root, n=None, seed=42, domain="email.com"):
 
 
 def generate_product_feed(spark, root, n=None, seed=42, suppliers=None):
+    """A product feed sized like the bronze table, written as CSV."""
     n = n or _distinct_keys(spark, root, bronze.PRODUCTS, "product_id")
     return _written_feed(spark, synth.gen_products(spark, n, seed, suppliers), "products")
 
 
 def generate_sale_feed(spark, root, n=None, seed=42, keys=500):
+    """A sales feed sized like the bronze table, written as CSV."""
     n = n or _distinct_keys(spark, root, bronze.SALES, "sale_id")
     return _written_feed(spark, synth.gen_sales(spark, n, seed, keys), "sales")
 
 
 def generate_supplier_feed(spark, root, n=None, seed=42, domain="company.com"):
+    """A supplier feed sized like the bronze table, written as CSV."""
     n = n or _distinct_keys(spark, root, bronze.SUPPLIERS, "supplier_id")
     return _written_feed(spark, synth.gen_suppliers(spark, n, seed, domain), "suppliers")
 
 
 def inject_nulls(spark, root, column="quantity", k=100, seed=42):
+    """Bronze sales with a column blanked in exactly k seeded rows."""
     return synth.inject_nulls(_read(spark, root, bronze.SALES), column, k, seed)
 
 
 def inject_duplicates(spark, root, k=60, pool_max_id=None, seed=42):
+    """Bronze customers plus k exact copies drawn from a pool, shuffled."""
     raw = _read(spark, root, bronze.CUSTOMERS)
     pool = F.col("customer_id") <= F.lit(pool_max_id) if pool_max_id is not None else None
     return synth.inject_duplicates(raw, k, pool, seed)
 
 
 def inject_key_collisions(spark, root, k=15, lo=1, hi=50, seed=42):
+    """Bronze products with exactly k keys overwritten by existing ones."""
     return synth.inject_key_collisions(_read(spark, root, bronze.PRODUCTS), "product_id", k, lo, hi, seed)
 
 
 def inject_orphan_keys(spark, root, k=50, seed=42, lo=None, hi=None):
+    """Bronze sales with exactly k products pointed at ids that do not exist."""
     top = _read(spark, root, bronze.PRODUCTS).agg(F.max("product_id")).first()[0] or 0
     lo = lo if lo is not None else top + 1
     hi = hi if hi is not None else top + 50
