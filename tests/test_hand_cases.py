@@ -174,3 +174,18 @@ def test_row_filter_is_exact(spark):
                       (3, 1, 1, 1.0, 1.0, None, None)])
     assert [r.sale_id for r in governance.sales_row_filter(s, ["East"]).collect()] == [1]
     assert governance.sales_row_filter(s, []).count() == 0
+
+
+def test_same_day_versions_order_by_version(spark):
+    day = dt.datetime(2025, 1, 5)
+    raw = [(7, "P", "C", p, 1, day + dt.timedelta(hours=h)) for h, p in ((1, 10.0), (2, 12.0), (3, 15.0))]
+    dim = products(spark, raw)
+    s = sales(spark, [(1, 1, 7, 1.0, 5.0, D(2025, 2, 1), "N")])
+    suppliers = silver.clean_suppliers(spark.createDataFrame(
+        [(1, "S", None, "X", ts(1), "f")],
+        "supplier_id bigint, supplier_name string, contact_email string, country string, "
+        "load_ts timestamp, source_file string"), F.lit(ts(1)))
+    row = gold.product_analytics(s, dim, suppliers).collect()[0]
+    assert (row.previous_price, row.current_price, row.price_change) == (
+        Decimal("12.00"), Decimal("15.00"), Decimal("3.00"))
+    assert row.supplier_name == "S" and row.total_products == 1
