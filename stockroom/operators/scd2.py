@@ -52,22 +52,24 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str
     """
     run_date = _as_date(run_date)
     cols = dim.columns
-    opened = (dim.where(F.col("is_current"))
-              .select(key, F.lit(True).alias("_open"),
-                      *[F.col(c).alias(f"_o_{c}") for c in tracked]))
-    compared = batch.join(opened, key, "left").withColumn(
-        "_changed",
-        F.coalesce(F.col("_open"), F.lit(False))
-        & F.coalesce(changed(lambda c: F.col(f"_o_{c}"), F.col, tracked, null_safe), F.lit(False)))
+    # One aggregate per key gives the open version's values and the top version.
+    state = dim.groupBy(key).agg(
+        F.max_by(F.struct(*tracked), F.when(F.col("is_current"), F.col("version"))).alias("_o"),
+        F.max(F.col("is_current").cast("int")).alias("_has_open"),
+        F.max("version").alias("_max_version"))
+    compared = (batch.join(state, key, "left")
+                .withColumn("_open", F.col("_has_open") == 1)
+                .withColumn("_changed",
+                            F.coalesce(F.col("_open"), F.lit(False))
+                            & F.coalesce(changed(lambda c: F.col("_o")[c], F.col, tracked, null_safe),
+                                         F.lit(False))))
     expire = compared.where("_changed").select(key, F.lit(True).alias("_expire"))
     closing = F.coalesce(F.col("_expire"), F.lit(False)) & F.col("is_current")
     kept = (dim.join(expire, key, "left")
             .withColumn("end_date", F.when(closing, run_date).otherwise(F.col("end_date")))
             .withColumn("is_current", F.when(closing, F.lit(False)).otherwise(F.col("is_current")))
             .select(*cols))
-    top = dim.groupBy(key).agg(F.max("version").alias("_max_version"))
-    inserts = (compared.where(F.col("_open").isNull() | F.col("_changed"))
-               .join(top, key, "left")
+    inserts = (compared.where(~F.coalesce(F.col("_open"), F.lit(False)) | F.col("_changed"))
                .select(key, *tracked,
                        run_date.alias("effective_date"),
                        F.lit(None).cast("date").alias("end_date"),
