@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of what job ``name`` returns."""
     return (resources.files(__name__) / "sql" / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in (resources.files(__name__) / "sql").iterdir()
                   if p.name.endswith(".sql"))

@@ -173,7 +173,7 @@ def lapsed_customers(customers: DataFrame, sales: DataFrame, as_of, days: int =
             .orderBy(F.col("days_since_last_purchase").desc(), F.col("customer_id")))
 
 
-SEQUENCE_BLOCK = 1 << 16   # sale ids per chunk of a customer's day
+SEQUENCE_BLOCK = 1 << 20   # sale ids per chunk of a customer's day
 
 
 def purchase_sequence(sales: DataFrame, block: int = SEQUENCE_BLOCK) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from stockroom.plans import reference_sql
+from stockroom.plans import result_sql
 from stockroom.sources.bronze import BRONZE_TABLES, FEED_LINES
 
 
@@ -20,7 +20,7 @@ def duck_rows(name: str, root: str):
         path = os.path.join(root, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(reference_sql(name))
+    rel = con.sql(result_sql(name))
     return rel.columns, rel.fetchall()
 
 
