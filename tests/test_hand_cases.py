@@ -189,3 +189,13 @@ def test_same_day_versions_order_by_version(spark):
     assert (row.previous_price, row.current_price, row.price_change) == (
         Decimal("12.00"), Decimal("15.00"), Decimal("3.00"))
     assert row.supplier_name == "S" and row.total_products == 1
+
+
+def test_purchase_sequence_stitches_small_chunks(spark):
+    import os
+    from stockroom.sources.bronze import read_table
+    from tests.oracle import assert_same
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    sales = silver.clean_sales(read_table(spark, root, "sales_raw"), F.lit(ts(1)))
+    for block in (1, 7, 1000):
+        assert_same(gold.purchase_sequence(sales, block=block), "customer_purchase_sequence", root)
