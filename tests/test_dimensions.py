@@ -72,3 +72,17 @@ def test_publish_keeps_tags_across_rewrites(spark):
     props = st.properties("silver", "customers_clean")
     assert props["pii_level"] == "high" and props["column.email.pii_level"] == "high"
     assert "Owner" in (st.comment("silver", "customers_clean") or "")
+
+
+def test_readers_see_whole_old_or_whole_new_state(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "products_raw")
+    st = store(spark)
+    loads = silver.loads_in_order(raw)
+    first = raw.where(F.col("load_ts") <= F.to_timestamp(F.lit(loads[0][0])))
+    refresh.refresh_products(first, st)
+    before = st.read("silver", "products_scd2")
+    old_rows = rows(before)
+    refresh.refresh_products(raw, st)
+    assert rows(before) == old_rows
+    after = st.read("silver", "products_scd2")
+    assert rows(after) == rows(silver.products_dimension(raw))
