@@ -80,7 +80,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str
 
 def empty_dimension(batch: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """An empty dimension with the batch's key and tracked column types."""
-    return (batch.select(key, *tracked).limit(0)
+    return (batch.select(key, *tracked).where(F.lit(False))
             .withColumn("effective_date", F.lit(None).cast("date"))
             .withColumn("end_date", F.lit(None).cast("date"))
             .withColumn("is_current", F.lit(None).cast("boolean"))
