@@ -88,3 +88,27 @@ def supplier_orphan_products(products: DataFrame, suppliers_raw: DataFrame, sale
     return (orphans.join(totals, "product_id", "left")
             .select("product_id", "product_name", "category", "supplier_id",
                     F.coalesce(F.col("r"), F.lit(0).cast("decimal(28,2)")).cast("double").alias("revenue")))
+
+
+CANONICAL_REGIONS = ("North", "South", "East", "West", "Central")
+
+
+def region_spellings(sales: DataFrame, canonical=CANONICAL_REGIONS, max_distance: int = 2) -> DataFrame:
+    """Stored region spellings that are not canonical, with their row counts
+    and the canonical region each most likely means.
+
+    A spelling maps to the canonical name nearest to it after trimming and
+    case folding (Levenshtein distance, ties to the earlier name), when that
+    distance is at most ``max_distance``; otherwise NULL. NULL regions are
+    counted as their own spelling.
+    """
+    names = F.array(*[F.lit(c) for c in canonical])
+    folded = F.lower(F.trim(F.col("region")))
+    scored = F.transform(names, lambda c, i: F.struct(
+        F.levenshtein(folded, F.lower(c)).alias("d"), i.alias("i"), c.alias("name")))
+    best = F.array_min(scored)
+    counts = sales.groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.where(~F.col("region").isin(list(canonical)) | F.col("region").isNull())
+            .select("region", "rows",
+                    F.when(best["d"] <= max_distance, best["name"]).alias("canonical_region"),
+                    best["d"].alias("distance")))

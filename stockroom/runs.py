@@ -311,6 +311,11 @@ def supplier_orphan_products(spark, root):
         _products(spark, root), _read(spark, root, bronze.SUPPLIERS), _sales_clean(spark, root))
 
 
+def region_cleanup_audit(spark, root):
+    """Non-canonical sales region spellings, their rows and the region they mean."""
+    return bronze_checks.region_spellings(_read(spark, root, bronze.SALES))
+
+
 def orphan_sales_audit(spark, root):
     """Bronze sales naming a customer or product no feed delivered."""
     return bronze_checks.orphan_sales(_read(spark, root, bronze.SALES),
