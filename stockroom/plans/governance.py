@@ -18,6 +18,12 @@ def sales_secure(sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS)
 
 
+def sales_secure_sql(sales_table: str) -> str:
+    """The secure sales view as SQL over a stored cleaned-sales table: a live
+    projection, so publishing it copies no fact rows."""
+    return f"SELECT {', '.join(SALES_COLUMNS)} FROM {sales_table}"
+
+
 def sales_row_filter(sales: DataFrame, allowed: Iterable[str]) -> DataFrame:
     """Sales whose region is exactly one of ``allowed`` (NULL never shown)."""
     allowed = sorted(set(allowed))

@@ -118,13 +118,15 @@ def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: Table
             "customer_last_purchase": gold.customer_last_purchase(customers, sales),
             "daily_kpis": gold.daily_kpis(sales),
             "product_analytics": gold.product_analytics(sales, products, suppliers),
-            "sales_secure": governance.sales_secure(sales),
             "customers_masked": governance.customers_masked(customers, ()),
         }
         for name, df in reports.items():
             written.append((GOLD, name, store.publish(
                 GOLD, name, df, comment=governance.COMMENTS.get(name),
                 properties=governance.annotation_properties(name))))
+        # The secure sales view stays a live projection of the silver table.
+        written.append((GOLD, "sales_secure", store.publish_sql(
+            GOLD, "sales_secure", governance.sales_secure_sql(store.name(SILVER, "sales_clean")))))
     if "governance" in layers:
         apply_annotations(store)
     rows = [(layer, name, df.count()) for layer, name, df in written]

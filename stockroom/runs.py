@@ -243,9 +243,15 @@ def approx_customer_value_quantiles(spark, root):
 # --- governance -----------------------------------------------------------
 
 def sales_secure_view(spark, root):
-    """Cleaned sales without the audit stamp, published as the secure view."""
-    return _published(_store(spark), "gold", "sales_secure",
-                      governance.sales_secure(_sales_clean(spark, root)))
+    """Cleaned sales without the audit stamp, published as the secure view.
+
+    The cleaned sales are written as the silver table and the secure view is
+    a live SQL projection of it, so no second copy of the sales is stored.
+    """
+    store = _store(spark)
+    _published(store, "silver", "sales_clean", _sales_clean(spark, root))
+    return store.publish_sql("gold", "sales_secure",
+                             governance.sales_secure_sql(store.name("silver", "sales_clean")))
 
 
 def sales_secure_row_filter(spark, root, allowed=CANONICAL_REGIONS):
