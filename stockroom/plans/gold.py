@@ -215,6 +215,26 @@ def purchase_sequence(sales: DataFrame, block: int = SEQUENCE_BLOCK) -> DataFram
         F.datediff(F.col("sale_date"), prev).alias("gap_days"))
 
 
+def signup_cohorts(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per signup month of the customer dimension (NULL one group): customers,
+    buyers (any dated sale), repeat buyers (two or more distinct orders) and
+    the cohort's exact revenue over those sales, rounded half-up."""
+    per_customer = (sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+                    .groupBy("customer_id", "sale_id").agg(money_sum("sale_amount").alias("a"))
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("a").alias("revenue")))
+    return (customers.select("customer_id", F.trunc("signup_date", "month").alias("signup_month"))
+            .join(per_customer, "customer_id", "left")
+            .groupBy("signup_month")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count("orders").alias("buyers"),
+                 F.count(F.when(F.col("orders") >= 2, 1)).alias("repeat_buyers"),
+                 F.sum("revenue").alias("revenue"))
+            .select("signup_month", "customers", "buyers", "repeat_buyers",
+                    F.coalesce(rounded(F.col("revenue")), F.lit(0.0)).alias("revenue"))
+            .orderBy(F.col("signup_month").asc_nulls_first()))
+
+
 # --- daily revenue -------------------------------------------------------
 
 def daily_revenue(sales: DataFrame) -> DataFrame:

@@ -172,6 +172,11 @@ def customer_purchase_sequence(spark, root):
     return gold.purchase_sequence(_sales_clean(spark, root))
 
 
+def signup_cohorts(spark, root):
+    """Per signup month: customers, buyers, repeat buyers and revenue."""
+    return gold.signup_cohorts(_customers(spark, root), _sales_clean(spark, root))
+
+
 def segment_order_value(spark, root):
     """Average order value per value segment: revenue divided by orders."""
     return gold.segment_order_value(_sales_clean(spark, root))
