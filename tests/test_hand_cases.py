@@ -199,3 +199,16 @@ def test_purchase_sequence_stitches_small_chunks(spark):
     sales = silver.clean_sales(read_table(spark, root, "sales_raw"), F.lit(ts(1)))
     for block in (1, 7, 1000):
         assert_same(gold.purchase_sequence(sales, block=block), "customer_purchase_sequence", root)
+
+
+def test_lapsed_boundary_and_later_sales(spark):
+    as_of = D(2025, 12, 31)
+    cust = spark.createDataFrame([(i, f"c{i}", None, "c", "s", D(2025, 1, 1), None, ts(1)) for i in (1, 2, 3)],
+                                 CUST_SCHEMA)
+    s = sales(spark, [(1, 1, 1, 1.0, 1.0, as_of - dt.timedelta(days=90), "N"),
+                      (2, 2, 1, 1.0, 1.0, as_of - dt.timedelta(days=91), "N"),
+                      (3, 3, 1, 1.0, 1.0, as_of - dt.timedelta(days=200), "N"),
+                      (4, 3, 1, 1.0, 1.0, as_of + dt.timedelta(days=5), "N")])
+    got = [(r.customer_id, r.days_since_last_purchase)
+           for r in gold.lapsed_customers(silver.customers_dimension(cust), s, as_of).collect()]
+    assert got == [(3, 200), (2, 91)]
