@@ -212,3 +212,15 @@ def test_lapsed_boundary_and_later_sales(spark):
     got = [(r.customer_id, r.days_since_last_purchase)
            for r in gold.lapsed_customers(silver.customers_dimension(cust), s, as_of).collect()]
     assert got == [(3, 200), (2, 91)]
+
+
+def test_recency_counts_sales_after_as_of(spark):
+    as_of = D(2025, 6, 30)
+    cust = spark.createDataFrame([(i, "n", None, "c", "s", D(2025, 1, 1), None, ts(1)) for i in (1, 2, 3)],
+                                 CUST_SCHEMA)
+    s = sales(spark, [(1, 1, 1, 1.0, 1.0, as_of + dt.timedelta(days=10), "N"),
+                      (2, 2, 1, 1.0, 1.0, as_of - dt.timedelta(days=181), "N")])
+    got = {r.customer_id: (r.days_since_last_purchase, r.customer_activity_status)
+           for r in gold.customer_recency(silver.customers_dimension(cust), s, as_of).collect()}
+    assert got == {1: (-10, "Active (0-30 days)"), 2: (181, "Inactive (180+ days)"),
+                   3: (None, "Never Purchased")}
