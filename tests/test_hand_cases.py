@@ -224,3 +224,13 @@ def test_recency_counts_sales_after_as_of(spark):
            for r in gold.customer_recency(silver.customers_dimension(cust), s, as_of).collect()}
     assert got == {1: (-10, "Active (0-30 days)"), 2: (181, "Inactive (180+ days)"),
                    3: (None, "Never Purchased")}
+
+
+def test_report_email_mask_follows_groups(spark):
+    # Made-up contact data for the test.
+    cust = spark.createDataFrame([(1, "n", "a@b@c", "c", "s", D(2025, 1, 1), None, ts(1)),
+                                  (2, "m", "plain", "c", "s", D(2025, 1, 1), None, ts(1))], CUST_SCHEMA)
+    report = gold.customer_last_purchase(silver.customers_dimension(cust), sales(spark, []))
+    masked = {r.customer_id: r.email for r in governance.mask_report_email(report, ()).collect()}
+    clear = {r.customer_id: r.email for r in governance.mask_report_email(report, ["data_engineers"]).collect()}
+    assert masked == {1: "***@b", 2: None} and clear == {1: "a@b@c", 2: "plain"}
