@@ -27,14 +27,15 @@ Change = tuple[int, int, list[int]]
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """Pieces with their id (in a list) and score; ``raw`` has each id's bytes for decoding.
+    """Pieces by their characters; ``raw`` has each id's bytes for decoding.
 
-    ``pieces`` also holds the beginnings of pieces that are none themselves, as
-    None. A character without a piece, and U+2581 itself, becomes its UTF-8
-    bytes. ``word`` matches stretches of text that no piece reaches across.
+    ``trie`` maps a piece's first character to ``(trie of what may follow, id
+    in a list or None, score)``. A character without a piece, and U+2581
+    itself, becomes its UTF-8 bytes. ``word`` matches stretches of text that
+    no piece reaches across.
     """
 
-    pieces: dict[str, tuple[list[int], float] | None]
+    trie: dict[str, tuple]
     bytes_at: int
     byte_score: float
     raw: list[bytes]
@@ -48,6 +49,17 @@ def _word_pattern(pieces: Iterable[str]) -> str:
     return f" *(?:[{LETTER}]++(?=[ {MARK}]|$)|[{MARK}]++(?=[ {LETTER}]|$)|[^ ]+)| +"
 
 
+def _trie(pieces: dict[str, tuple[int, float]]) -> dict[str, tuple]:
+    root: dict[str, tuple] = {}
+    for piece in sorted(pieces, key=len, reverse=True):
+        node = root
+        for char in piece[:-1]:
+            node = node.setdefault(char, ({}, None, 0.0))[0]
+        number, score = pieces[piece]
+        node[piece[-1]] = (node.get(piece[-1], ({},))[0], [number], score)
+    return root
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """The vocabulary of a SentencePiece model file with byte pieces.
 
@@ -62,58 +74,57 @@ def load_vocabulary(path: str) -> Vocabulary:
     scores = {i: model.get_score(i) for i in plain}
     if all(s == int(s) for s in scores.values()):
         scores = {i: -math.log1p(-s) for i, s in scores.items()}
-    pieces = {model.id_to_piece(i): ([i], s) for i, s in scores.items()}
+    pieces = {model.id_to_piece(i): (i, s) for i, s in scores.items()}
     raw = [b""] * len(ids)
-    for piece, ([i], _) in pieces.items():
+    for piece, (i, _) in pieces.items():
         raw[i] = piece.replace(SPACE, " ").encode()
     bytes_at = model.piece_to_id("<0x00>")
     for value in range(256):
         raw[bytes_at + value] = bytes([value])
     if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
         raise ValueError("pieces that reach over a space are not supported")
-    beginnings = {piece[:end]: None for piece in pieces for end in range(1, len(piece))}
-    return Vocabulary(beginnings | pieces, bytes_at, min(scores.values()) - 10, raw, _word_pattern(pieces))
+    return Vocabulary(_trie(pieces), bytes_at, min(scores.values()) - 10, raw, _word_pattern(pieces))
+
 
+def _as_bytes(char: str, vocabulary: Vocabulary) -> tuple[list[int], float]:
+    coded = char.encode()
+    return [vocabulary.bytes_at + b for b in coded], vocabulary.byte_score * len(coded)
 
-def _starts(word: str, vocabulary: Vocabulary, start: int) -> Iterator[tuple[int, list[int], float]]:
-    """The ways to go on from a position of a word: ``(end, ids, score)``."""
-    text = word.replace(SPACE, "\0").replace(" ", SPACE)
-    for end in range(start + 1, len(text) + 1):
-        found = vocabulary.pieces.get(text[start:end], 0)
-        if found:
-            yield end, *found
-        elif end == start + 1:
-            coded = word[start].encode()
-            yield end, [vocabulary.bytes_at + b for b in coded], vocabulary.byte_score * len(coded)
-        elif found == 0:
-            break
+
+def _marked(word: str) -> str:
+    return word.replace(SPACE, "\0").replace(" ", SPACE)
 
 
 def best_way(word: str, vocabulary: Vocabulary) -> tuple[list[int], float, float]:
     """Viterbi search: the best ids of a word, their score, and the second best score."""
-    pieces, text = vocabulary.pieces, word.replace(SPACE, "\0").replace(" ", SPACE)
-    size = len(text)
+    text, size, trie = _marked(word), len(word), vocabulary.trie
     best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
     last: list[tuple] = [()] * (size + 1)
     for start in range(size):
         first_here, second_here = best[start], second[start]
-        for end in range(start + 1, size + 1):
-            found = pieces.get(text[start:end], 0)
-            if found:
-                own, score = found
-            elif end == start + 1:
-                ((_, own, score),) = [way for way in _starts(word, vocabulary, start) if way[0] == end]
-            elif found is None:
-                continue
+        node = trie
+        for end in range(start, size):
+            step = node.get(text[end])
+            if step:
+                node, own, score = step
             else:
-                break
+                own = None
+            if own is None:
+                if end == start:
+                    own, score = _as_bytes(word[start], vocabulary)
+                elif step:
+                    continue
+                else:
+                    break
             total = first_here + score
-            if total > best[end]:
-                second[end] = max(best[end], second_here + score)
-                best[end] = total
-                last[end] = (start, own)
-            elif total > second[end]:
-                second[end] = total
+            if total > best[end + 1]:
+                second[end + 1] = max(best[end + 1], second_here + score)
+                best[end + 1] = total
+                last[end + 1] = (start, own)
+            elif total > second[end + 1]:
+                second[end + 1] = total
+            if not step:
+                break
     ids: list[int] = []
     at = size
     while at:
@@ -130,12 +141,21 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[Segmentation]:
     The forward score of what is left is exactly what the best completion
     adds, so complete ways come out in order.
     """
+    text = _marked(word)
     best = [0.0] + [-math.inf] * len(word)
     ending: list[list[tuple[int, list[int], float]]] = [[] for _ in best]
     for start in range(len(word)):
-        for end, own, score in _starts(word, vocabulary, start):
-            ending[end].append((start, own, score))
-            best[end] = max(best[end], best[start] + score)
+        step = vocabulary.trie.get(text[start])
+        if not step or step[1] is None:
+            ending[start + 1].append((start, *_as_bytes(word[start], vocabulary)))
+        end = start + 1
+        while step:
+            if step[1]:
+                ending[end].append((start, *step[1:]))
+            step = step[0].get(text[end]) if end < len(text) else None
+            end += 1
+        # All ways that end here start earlier, so its best score is now final.
+        best[start + 1] = max(best[at] + score for at, _, score in ending[start + 1])
     found: list[Segmentation] = []
     count = 0
     waiting: list[tuple] = [(-best[-1], 0, len(word), 0.0, None)]
@@ -203,9 +223,10 @@ class Encoder:
         words, known = self.split(" " + text), self.words
         numbers = list(map(known.__getitem__, words))
         own = list(map(known.ids.__getitem__, numbers))
+        row = np.array(numbers, np.int32)
         ids = np.frombuffer(b"".join(own), np.int32)
-        losses = np.frombuffer(known.losses)[numbers]
-        total = float(np.frombuffer(known.scores)[numbers].sum())
+        losses = np.frombuffer(known.losses).take(row)
+        total = float(np.frombuffer(known.scores).take(row).sum())
         ranked: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         ways: dict[int, list[Segmentation]] = {}
         # Only the n - 1 words that lose least by their second way can differ in the n best.
@@ -270,7 +291,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.pandas_udf("string")
     def text_of(ids):
-        raw = shared.value.raw
-        return ids.map(lambda own: b"".join([raw[i] for i in own.tolist()])[1:].decode())
+        raw = shared.value.raw.__getitem__
+        return ids.map(lambda own: b"".join(map(raw, own.tolist()))[1:].decode())
 
     return encoded.withColumn("decoded", text_of("ids"))
