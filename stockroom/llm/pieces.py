@@ -20,7 +20,7 @@ from stockroom.llm.tables import utf8_rows
 
 SPACE = "▁"
 LETTER, MARK = "a-zA-ZÀ-ÖØ-öø-ɏ", ".,;:!?\n"
-MOST_WORDS = 600_000
+MOST_WORDS = 250_000
 Segmentation = tuple[float, list[int]]
 Change = tuple[int, int, list[int]]
 
