@@ -139,7 +139,9 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[Segmentation]:
     Forward, Viterbi search scores the best way to each position of the
     lattice. Backward from the end, A* search extends suffixes by one piece.
     The forward score of what is left is exactly what the best completion
-    adds, so complete ways come out in order.
+    adds, so complete ways come out in order. Of ways that score alike (to six
+    places) the one nearest to completion goes first, else long runs of one
+    character would be searched in all their equal ways.
     """
     text = _marked(word)
     best = [0.0] + [-math.inf] * len(word)
@@ -158,19 +160,20 @@ def n_best(word: str, vocabulary: Vocabulary, n: int) -> list[Segmentation]:
         best[start + 1] = max(best[at] + score for at, _, score in ending[start + 1])
     found: list[Segmentation] = []
     count = 0
-    waiting: list[tuple] = [(-best[-1], 0, len(word), 0.0, None)]
+    waiting: list[tuple] = [(0.0, len(word), 0, 0.0, None)]
     while waiting and len(found) < n:
-        cost, _, at, suffix, path = heapq.heappop(waiting)
+        _, at, _, suffix, path = heapq.heappop(waiting)
         if at == 0:
             ids: list[int] = []
             while path:
                 ids += path[0]
                 path = path[1]
-            found.append((-cost, ids))
+            found.append((suffix, ids))
             continue
         for start, own, score in ending[at]:
             count += 1
-            heapq.heappush(waiting, (-(suffix + score + best[start]), count, start, suffix + score, (own, path)))
+            total = suffix + score
+            heapq.heappush(waiting, (round(-(total + best[start]), 6), start, count, total, (own, path)))
     return found
 
 

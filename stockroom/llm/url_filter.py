@@ -41,7 +41,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     The rules become one expression, which suits hand-kept lists.
     """
     longest_first = sorted(rules, key=lambda r: len(r.host) + len(r.path), reverse=True)
-    return F.coalesce(F.lit(None), *[
+    return F.coalesce(F.lit(None).cast("struct<rule:string,verdict:string>"), *[
         F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")))
         for r in longest_first])
