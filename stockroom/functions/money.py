@@ -28,6 +28,15 @@ def rounded(col: Column, places: int = 2) -> Column:
     return F.round(col, places).cast("double")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, NULL when ``den`` is NULL or zero."""
-    return F.when(den.isNull() | (den == 0), F.lit(None)).otherwise(num / den)
+def rounded_ratio(num: Column, den: Column, places: int = 2) -> Column:
+    """``num / den`` of sums with up to two decimals, rounded half-up once, as a double.
+
+    Works on whole hundredths, so no digit is lost before the rounding. NULL
+    when either is NULL or ``den`` is zero.
+    """
+    whole = "decimal(30,0)"
+    n, d = (F.abs(c * 100).cast(whole) for c in (num, den))
+    doubled = n * F.lit(2 * 10 ** places).cast("decimal(6,0)") + d
+    steps = (doubled - doubled % (d * 2)) / (d * 2)
+    size = steps.cast("double") / 10 ** places
+    return F.when(den != 0, F.when((num < 0) != (den < 0), -size).otherwise(size))

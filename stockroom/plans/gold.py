@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window as W, functions as F
 
 from stockroom.functions import classify
-from stockroom.functions.money import as_money, money_sum, rounded, safe_ratio
+from stockroom.functions.money import as_money, money_sum, rounded, rounded_ratio
 
 
 # --- shared aggregates ---------------------------------------------------
@@ -67,11 +67,10 @@ def sales_summary(sales: DataFrame, products: DataFrame, current_only: bool = Fa
     yearly = yearly.withColumn("prior", F.lag("total").over(
         W.partitionBy("region", "category").orderBy(F.col("year").asc_nulls_first())))
     prior = F.col("prior")
-    growth = F.when(prior.isNull() | (prior == 0), F.lit(None)).otherwise(
-        F.round((F.col("total") - prior) * 100 / prior, 2))
+    growth = rounded_ratio((F.col("total") - prior) * 100, prior)
     return (yearly.select("region", "category", F.col("year").cast("int").alias("year"),
                           rounded(F.col("total"), 1).alias("total_revenue"),
-                          growth.cast("double").alias("yoy_growth_pct"))
+                          growth.alias("yoy_growth_pct"))
             .orderBy(F.col("region").asc_nulls_first(), F.col("category").asc_nulls_first(),
                      F.col("year").asc_nulls_first()))
 
@@ -86,14 +85,14 @@ def customer_metrics(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """
     groups = customer_groups(sales)
     by_type = groups.groupBy("customer_type").agg(
-        (F.sum("clv") / F.count(F.lit(1))).alias("type_mean"))
+        rounded_ratio(F.sum("clv"), F.count(F.lit(1))).alias("type_mean"))
     names = customers.select("customer_id", F.col("name").alias("customer_name"))
     return (groups.join(F.broadcast(by_type), "customer_type")
             .join(names, "customer_id", "left")
             .select("customer_id", "customer_name",
                     rounded(F.col("clv")).alias("customer_clv"),
                     "customer_type",
-                    rounded(F.col("type_mean")).alias("avg_order_value_by_customer_type"),
+                    F.col("type_mean").alias("avg_order_value_by_customer_type"),
                     F.col("purchases").alias("total_purchases"),
                     "value_segment")
             .orderBy(F.col("customer_clv").desc_nulls_last()))
@@ -107,7 +106,7 @@ def segment_order_value(sales: DataFrame) -> DataFrame:
         F.sum("clv").alias("revenue"))
     return seg.select("value_segment", "customers", F.col("orders").cast("bigint").alias("orders"),
                       rounded(F.col("revenue")).alias("revenue"),
-                      rounded(safe_ratio(F.col("revenue"), F.col("orders"))).alias("avg_order_value"))
+                      rounded_ratio(F.col("revenue"), F.col("orders")).alias("avg_order_value"))
 
 
 def last_purchases(sales: DataFrame) -> DataFrame:
@@ -277,12 +276,12 @@ def daily_moving_averages(sales: DataFrame) -> DataFrame:
     s = F.col("s")
 
     def mean(frame):
-        return F.sum(s).over(frame) / F.count(F.lit(1)).over(frame)
+        return rounded_ratio(F.sum(s).over(frame), F.count(F.lit(1)).over(frame))
 
     return (daily_revenue(sales)
             .select("sale_date", rounded(s).alias("sale_amount"),
-                    rounded(mean(w.rowsBetween(-6, 0))).alias("avg_7d"),
-                    rounded(mean(w.rowsBetween(-29, 0))).alias("avg_30d"))
+                    mean(w.rowsBetween(-6, 0)).alias("avg_7d"),
+                    mean(w.rowsBetween(-29, 0)).alias("avg_30d"))
             .orderBy(F.col("sale_date").asc_nulls_first()))
 
 
@@ -327,7 +326,7 @@ def product_percent_rank(products: DataFrame, sales: DataFrame) -> DataFrame:
         "product_id", "category", rounded(F.col("revenue")).alias("revenue"),
         F.percent_rank().over(cat.orderBy(F.col("revenue").desc())).alias("pct_rank"),
         rounded(total).alias("category_revenue"),
-        rounded(total / n).alias("category_avg"),
+        rounded_ratio(total, n).alias("category_avg"),
         F.when(total == 0, F.lit(None))
         .otherwise(F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"))
 
@@ -346,7 +345,7 @@ def supplier_performance(products: DataFrame, sales: DataFrame) -> DataFrame:
     m = supplier_metrics(products, sales)
     return m.select("supplier_id", "total_products", "sold_products", "units_sold",
                     rounded(F.col("revenue")).alias("supplier_revenue"),
-                    rounded(safe_ratio(F.col("revenue"), F.col("sold_products")))
+                    rounded_ratio(F.col("revenue"), F.col("sold_products"))
                     .alias("avg_revenue_per_product"))
 
 
@@ -362,7 +361,7 @@ def product_analytics(sales: DataFrame, products: DataFrame, suppliers: DataFram
               .select("product_id", "previous_price", "current_price", "price_change"))
     sm = supplier_metrics(products, sales).where(F.col("supplier_id").isNotNull()).select(
         F.col("supplier_id").alias("sm_supplier_id"), "total_products", "units_sold",
-        "revenue", safe_ratio(F.col("revenue"), F.col("sold_products")).alias("mean_revenue"))
+        "revenue", rounded_ratio(F.col("revenue"), F.col("sold_products")).alias("mean_revenue"))
     names = suppliers.select(F.col("supplier_id").cast("string").alias("sm_supplier_id"),
                              "supplier_name")
     return (sold.withColumn("category_rank", rank.cast("int"))
@@ -378,7 +377,7 @@ def product_analytics(sales: DataFrame, products: DataFrame, suppliers: DataFram
                     F.col("sm_supplier_id").alias("supplier_id"), "supplier_name",
                     "total_products", "units_sold",
                     rounded(F.col("revenue")).alias("supplier_revenue"),
-                    rounded(F.col("mean_revenue")).alias("avg_revenue_per_product")))
+                    F.col("mean_revenue").alias("avg_revenue_per_product")))
 
 
 # --- approximate measures -------------------------------------------------

@@ -38,7 +38,9 @@ class LandingLoader:
             return None
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(*paths)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def manifest(self, feed: str) -> DataFrame:

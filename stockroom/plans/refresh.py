@@ -14,63 +14,88 @@ LAST_LOAD = "stockroom.last_load_ts"
 SILVER, GOLD = "silver", "gold"
 
 
-def _pending(raw: DataFrame, store: TableStore, table: str) -> list[tuple[str, str]]:
-    loads = silver.loads_in_order(raw)
-    if not store.exists(SILVER, table):
-        return loads
-    done = store.properties(SILVER, table).get(LAST_LOAD)
-    return [l for l in loads if done is None or l[0] > done]
+def _applied(store: TableStore, table: str) -> dict[int, int]:
+    """Rows of each load that the stored dimension holds, by load time."""
+    name = f"{table}_loads"
+    return {r.load: r.rows for r in store.read(SILVER, name).collect()} if store.exists(SILVER, name) else {}
+
+
+def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_load,
+             rebuild: bool, reapply_last: bool = False) -> DataFrame:
+    """Bring a stored dimension up to date with ``raw``, the feed's whole history.
 
+    Loads newer than the last applied are merged one by one, each into a new
+    published state. A load that arrived late, or of which more rows have
+    landed, changes what followed it: the keys it holds are replayed from the
+    history and all others are kept. If it is older than every load before, the
+    dimension is replayed whole, since the first load marks its new keys.
 
-def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: str | None):
+    The newest applied load is published with the dimension itself, the rows
+    per load after it. A run stopped between the two replays those loads.
+    """
+    loads = silver.loads_in_order(raw)
+    if rebuild or not loads and not store.exists(SILVER, table):
+        dim = _publish_silver(store, table, whole(raw, None), loads[-1][0] if loads else None)
+    else:
+        dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
+        last = store.properties(SILVER, table).get(LAST_LOAD) if dim is not None else None
+        done = _applied(store, table)
+        late = [load for load, _, rows in loads if last is not None and load <= int(last) and done.get(load) != rows]
+        if late:
+            known = raw.where(F.col("load_ts") <= silver.load_time(int(last)))
+            if late[0] < min(done, default=late[0] + 1):
+                dim = whole(known, None)
+            else:
+                touched = known.where(F.unix_micros("load_ts").isin(late)).select(key).distinct()
+                again = whole(known.join(touched, key, "left_semi"), loads[0][0]).select(*dim.columns)
+                dim = dim.join(touched.select(F.col(key).cast(dim.schema[key].dataType).alias(key)),
+                               key, "left_anti").select(*dim.columns).unionByName(again)
+            dim = _publish_silver(store, table, dim, int(last))
+        pending = loads[-1:] if reapply_last else [x for x in loads if last is None or x[0] > int(last)]
+        for load, day, _ in pending:
+            dim = _publish_silver(store, table, by_load(dim, silver.load_rows(raw, load), load, day), load)
+    store.publish(SILVER, f"{table}_loads", store.spark.createDataFrame(
+        [(load, rows) for load, _, rows in loads], "load bigint, rows bigint"))
+    return dim
+
+
+def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: int | None):
     props = governance.annotation_properties(table)
-    if last_load:
-        props[LAST_LOAD] = last_load
+    if last_load is not None:
+        props[LAST_LOAD] = str(last_load)
     return store.publish(SILVER, table, governance.with_column_tags(df, table),
                          comment=governance.COMMENTS.get(table), properties=props)
 
 
 def refresh_customers(raw: DataFrame, store: TableStore, table: str = "customers_clean",
-                      backfill: bool = False) -> DataFrame:
-    """Apply every customer load not yet in the stored dimension, in order.
-
-    The table is rewritten after each load (a new folder, then the name is
-    repointed), so a reader or a restart sees the state after some whole
-    number of loads. Progress is the newest applied ``load_ts``, kept with
-    the table; a rerun applies only later loads. With ``backfill``, a
-    dimension that does not exist yet is built from all its loads in one
-    pass and written once.
+                      rebuild: bool = False) -> DataFrame:
+    """The stored customer dimension after every load in ``raw``.
+
+    A reader or a restart sees the state after some whole number of loads.
+    With ``rebuild`` the dimension is built anew in one pass, whatever is
+    stored. A feed without rows gives an empty dimension.
     """
-    pending = _pending(raw, store, table)
-    if backfill and pending and not store.exists(SILVER, table):
-        return _publish_silver(store, table, silver.customers_dimension(raw), pending[-1][0])
-    dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
-    for load_ts, _ in pending:
-        batch = silver.customers_batch(silver.load_rows(raw, load_ts), F.to_timestamp(F.lit(load_ts)))
-        dim = _publish_silver(store, table, silver.apply_customer_batch(dim, batch), load_ts)
-    return dim if dim is not None else store.read(SILVER, table)
+    def by_load(dim, rows, load, day):
+        return silver.apply_customer_batch(dim, silver.customers_batch(rows, silver.load_time(load)))
+
+    return _refresh(raw, store, table, "customer_id", silver.customers_dimension, by_load, rebuild)
 
 
 def refresh_products(raw: DataFrame, store: TableStore, table: str = "products_scd2",
                      null_safe: bool = False, reapply_last: bool = False,
-                     backfill: bool = False) -> DataFrame:
-    """Apply every product load not yet in the stored dimension, in order.
+                     rebuild: bool = False) -> DataFrame:
+    """The stored product dimension with its history after every load in ``raw``.
 
     Each load runs on the UTC date of its ``load_ts``. With ``reapply_last``
     the newest load is applied once more (replaying a batch must change
-    nothing). ``backfill`` builds a missing dimension in one pass.
+    nothing). With ``rebuild`` the dimension is built anew in one pass.
     """
-    pending = _pending(raw, store, table)
-    if backfill and pending and not store.exists(SILVER, table) and not reapply_last:
-        return _publish_silver(store, table, silver.products_dimension(raw, null_safe), pending[-1][0])
-    dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
-    if reapply_last:
-        pending = silver.loads_in_order(raw)[-1:]
-    for load_ts, run_date in pending:
-        batch = silver.products_batch(silver.load_rows(raw, load_ts))
-        nxt = silver.apply_product_batch(dim, batch, run_date, null_safe)
-        dim = _publish_silver(store, table, nxt, load_ts)
-    return dim if dim is not None else store.read(SILVER, table)
+    def by_load(dim, rows, load, day):
+        return silver.apply_product_batch(dim, silver.products_batch(rows), day, null_safe)
+
+    return _refresh(raw, store, table, "product_id",
+                    lambda rows, first_load: silver.products_dimension(rows, null_safe), by_load,
+                    rebuild, reapply_last)
 
 
 SILVER_OBJECTS = ["sales_clean", "suppliers_clean", "customers_clean", "products_scd2"]
@@ -86,9 +111,8 @@ def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: Table
     Silver tables are written into ``<env>_silver``; gold reports and views
     are published into ``<env>_gold`` and read the stored silver tables, so
     running gold alone uses the last silver state. A failed step leaves
-    every table written before it readable. Dimensions missing from the
-    store are backfilled in one pass; existing ones take their new loads one
-    by one. With ``create_only`` the cleaned sales and suppliers are created
+    every table written before it readable. Both dimensions are built anew
+    from all loads. With ``create_only`` the cleaned sales and suppliers are created
     once and never refreshed. Returns one row per object written with its
     row count.
     """
@@ -104,9 +128,9 @@ def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: Table
             else:
                 written.append((SILVER, name, _publish_silver(store, name, df, None)))
         written.append((SILVER, "customers_clean",
-                        refresh_customers(bronze["customers_raw"], store, backfill=True)))
+                        refresh_customers(bronze["customers_raw"], store, rebuild=True)))
         written.append((SILVER, "products_scd2",
-                        refresh_products(bronze["products_raw"], store, backfill=True)))
+                        refresh_products(bronze["products_raw"], store, rebuild=True)))
     if GOLD in layers:
         sales = store.read(SILVER, "sales_clean")
         customers = store.read(SILVER, "customers_clean")

@@ -90,13 +90,15 @@ def apply_customer_batch(dim: DataFrame | None, batch: DataFrame) -> DataFrame:
     return scd1_merge(dim, batch, "customer_id", insert_nulls=["is_email_missing"])
 
 
-def customers_dimension(raw: DataFrame) -> DataFrame:
+def customers_dimension(raw: DataFrame, first_load: int | None = None) -> DataFrame:
     """The customer dimension after replaying every load in ``load_ts`` order.
 
     Equal to applying :func:`customers_batch` load by load with
-    :func:`apply_customer_batch`, at the cost of one aggregate.
+    :func:`apply_customer_batch`, at the cost of one aggregate. ``first_load``
+    (microseconds) is the feed's first load where ``raw`` holds only some keys.
     """
-    first_load = raw.agg(F.unix_micros(F.min("load_ts"))).first()[0]
+    if first_load is None:
+        first_load = raw.agg(F.unix_micros(F.min("load_ts"))).first()[0]
     latest = scd1_latest(raw.select(*CUSTOMER_COLUMNS, "load_ts"), "customer_id",
                          "load_ts", CUSTOMER_ORDER)
     inserted_once = ((F.col("_first_batch") == F.col("_last_batch"))
@@ -154,17 +156,19 @@ def products_dimension(raw: DataFrame, null_safe: bool = False) -> DataFrame:
                        PRODUCT_TRACKED, "load_ts", "_run_date", null_safe).select(*PRODUCT_DIM_COLUMNS)
 
 
-def loads_in_order(raw: DataFrame) -> list[tuple[str, str]]:
-    """The loads of a feed, oldest first, as ``(load_ts, run_date)``: the
-    timestamp as text in the session time zone (it is parsed back in the
-    same zone) and the UTC date of the load (one entry per ``load_ts``)."""
-    loads = (raw.select(F.unix_micros("load_ts").alias("us"),
-                        F.date_format("load_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ts"),
-                        F.date_format(utc_date("load_ts"), "yyyy-MM-dd").alias("d"))
-             .distinct().orderBy("us").collect())
-    return [(r["ts"], r["d"]) for r in loads]
+def loads_in_order(raw: DataFrame) -> list[tuple[int, str, int]]:
+    """The loads of a feed, oldest first: ``load_ts`` in microseconds since
+    1970, its UTC date, and the number of rows that have landed."""
+    loads = (raw.groupBy(F.unix_micros("load_ts").alias("us"),
+                         F.date_format(utc_date("load_ts"), "yyyy-MM-dd").alias("day"))
+             .count().orderBy("us").collect())
+    return [(r["us"], r["day"], r["count"]) for r in loads]
 
 
-def load_rows(raw: DataFrame, load_ts: str) -> DataFrame:
+def load_time(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def load_rows(raw: DataFrame, micros: int) -> DataFrame:
     """The rows of one load."""
-    return raw.where(F.col("load_ts") == F.to_timestamp(F.lit(load_ts)))
+    return raw.where(F.col("load_ts") == load_time(micros))

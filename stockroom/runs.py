@@ -457,7 +457,7 @@ def publish_dimension_swap(spark, root):
     always resolves the name to one whole state. One row per state:
     ``object_name``, ``version`` (1 = first load), ``last_load_ts``,
     ``row_count`` of that folder, and ``current`` for the state the name
-    resolves to now (whose rows must equal the name's rows).
+    resolves to now. ``whole`` is false if that state's rows are not the name's.
     """
     store = _store(spark)
     customers = refresh.refresh_customers(_read(spark, root, bronze.CUSTOMERS), store)
@@ -466,9 +466,13 @@ def publish_dimension_swap(spark, root):
            store.name("silver", "products_scd2"): products.count()}
     rows, seen = [], {}
     for name, path, props in store.history:
+        if name not in now:
+            continue
         seen[name] = seen.get(name, 0) + 1
-        rows.append((name.split(".")[-1], seen[name], props.get(refresh.LAST_LOAD),
+        rows.append((name.split(".")[-1], seen[name], int(props[refresh.LAST_LOAD]) if refresh.LAST_LOAD in props else None,
                      spark.read.parquet(path).count(), path == store.history_last(name), now[name]))
-    out = spark.createDataFrame(rows, "object_name string, version int, last_load_ts string, "
+    out = spark.createDataFrame(rows, "object_name string, version int, last_load bigint, "
                                       "row_count bigint, current boolean, name_rows bigint")
-    return out.where(~F.col("current") | (F.col("row_count") == F.col("name_rows"))).drop("name_rows")
+    return out.select("object_name", "version", F.timestamp_micros("last_load").alias("last_load_ts"),
+                      "row_count", "current",
+                      (~F.col("current") | (F.col("row_count") == F.col("name_rows"))).alias("whole"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = configured or tempfile.mkdtemp(prefix="stockroom-")
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir() or base

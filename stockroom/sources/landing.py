@@ -30,7 +30,8 @@ FEED_TYPES: dict[str, list[tuple[str, str]]] = {
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-QUOTED = r'"([^"]|"")*"'
+# A doubled quote reads as the end of one quoted stretch and the start of the next.
+QUOTED = r'"[^"]*+"'
 CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 
 
@@ -62,13 +63,18 @@ def field_count(line: Column) -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each file's header names, from its line 1."""
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("line"), ",", -1).alias("_header"))
+    first = lines.where(F.col("line_no") == 1).withColumn("_size", field_count(F.col("line")))
+    width = first.agg(F.max("_size")).first()[0] or 1
+    names = [f"c{i}" for i in range(width)]
+    parsed = first.select("feed", "file_name", "_size", F.inline(F.array(F.from_csv(
+        F.col("line"), ", ".join(f"{n} string" for n in names), CSV_OPTIONS))))
+    return parsed.select("feed", "file_name", F.slice(F.array(
+        *[F.coalesce(n, F.lit("")) for n in names]), F.lit(1), F.col("_size")).alias("_header"))
 
 
 def _fields(lines: DataFrame) -> tuple[DataFrame, int]:
     """Data lines with their file's header and their fields by position."""
-    hdr = headers(lines)
+    hdr = headers(lines).drop("feed")
     width = hdr.agg(F.max(F.size("_header"))).first()[0] or 1
     schema = ", ".join(f"c{i} string" for i in range(width))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -128,8 +134,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     pairs = (data.where(F.col("_count") == F.size("_header"))
              .select("feed", F.posexplode("_header").alias("i", "column_name"), "_values")
              .select("feed", "column_name", F.get(F.col("_values"), F.col("i")).alias("v")))
-    names = (lines.where(F.col("line_no") == 1)
-             .select("feed", F.explode(F.split("line", ",", -1)).alias("column_name")).distinct())
+    names = headers(lines).select("feed", F.explode("_header").alias("column_name")).distinct()
     valued = pairs.where(F.col("v").isNotNull() & (F.col("v") != ""))
     stats = valued.groupBy("feed", "column_name").agg(
         F.count(F.lit(1)).alias("n"),

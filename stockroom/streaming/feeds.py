@@ -83,28 +83,33 @@ def daily_revenue_stream(spark, landing: str, store: TableStore, checkpoint: str
     return store.read("gold", table)
 
 
-def customers_cdc_stream(spark, landing: str, store: TableStore, checkpoint: str, schema,
-                         files_per_batch: int = 1) -> DataFrame:
-    """Keep the type 1 customer dimension current from arriving loads.
+def _keep_current(spark, landing: str, checkpoint: str, schema, files_per_batch: int, refreshed) -> None:
+    """Store each batch's rows under its number, then refresh from all stored rows.
 
-    Each batch applies its loads in ``load_ts`` order through the same job
-    as the scheduled refresh, which skips loads already applied: a batch
-    replayed after a stop changes nothing.
+    A batch that is repeated after a stop replaces its own rows. The refresh
+    tells late and partly landed loads by their row counts, so it matters
+    neither in which order loads arrive nor in how many files.
     """
+    history = checkpoint.rstrip("/") + "-history"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh.refresh_customers(batch, store)
+        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
+        refreshed(spark.read.schema(batch.schema).parquet(f"{history}/batch=*"))
+
+    _run(read_arrivals(spark, landing, schema, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
+
 
-    _run(read_arrivals(spark, landing, schema, files_per_batch).writeStream.foreachBatch(apply),
-         checkpoint)
+def customers_cdc_stream(spark, landing: str, store: TableStore, checkpoint: str, schema,
+                         files_per_batch: int = 1) -> DataFrame:
+    """Keep the type 1 customer dimension current from arriving loads."""
+    _keep_current(spark, landing, checkpoint, schema, files_per_batch,
+                  lambda raw: refresh.refresh_customers(raw, store))
     return store.read("silver", "customers_clean")
 
 
 def products_scd2_stream(spark, landing: str, store: TableStore, checkpoint: str, schema,
                          files_per_batch: int = 1) -> DataFrame:
     """Keep the type 2 product dimension current from arriving snapshots."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        refresh.refresh_products(batch, store)
-
-    _run(read_arrivals(spark, landing, schema, files_per_batch).writeStream.foreachBatch(apply),
-         checkpoint)
+    _keep_current(spark, landing, checkpoint, schema, files_per_batch,
+                  lambda raw: refresh.refresh_products(raw, store))
     return store.read("silver", "products_scd2")

@@ -78,7 +78,7 @@ def test_readers_see_whole_old_or_whole_new_state(spark):
     raw = read_table(spark, data_dir("sf0.001"), "products_raw")
     st = store(spark)
     loads = silver.loads_in_order(raw)
-    first = raw.where(F.col("load_ts") <= F.to_timestamp(F.lit(loads[0][0])))
+    first = raw.where(F.col("load_ts") <= silver.load_time(loads[0][0]))
     refresh.refresh_products(first, st)
     before = st.read("silver", "products_scd2")
     old_rows = rows(before)
@@ -86,3 +86,35 @@ def test_readers_see_whole_old_or_whole_new_state(spark):
     assert rows(before) == old_rows
     after = st.read("silver", "products_scd2")
     assert rows(after) == rows(silver.products_dimension(raw))
+
+
+def test_late_and_split_loads_are_not_lost(spark):
+    for table, key, refreshed, whole in (
+            ("customers_raw", "customer_id", refresh.refresh_customers, silver.customers_dimension),
+            ("products_raw", "product_id", refresh.refresh_products, silver.products_dimension)):
+        raw = read_table(spark, data_dir("sf0.001"), table)
+        times = [load for load, *_ in silver.loads_in_order(raw)]
+        part = F.pmod(F.xxhash64(key), F.lit(4)) == 1
+        st = store(spark)
+        for seen in (F.col("load_ts") < silver.load_time(times[3]),
+                     ~((F.col("load_ts") == silver.load_time(times[2])) | (F.col("load_ts") == silver.load_time(times[4])) & part),
+                     F.col("load_ts") > silver.load_time(times[0]), F.lit(True)):
+            dim = refreshed(raw.where(seen), st)
+        assert rows(dim) == rows(whole(raw).select(*dim.columns))
+
+
+def test_an_empty_feed_gives_an_empty_dimension(spark):
+    for table, refreshed in (("customers_raw", refresh.refresh_customers), ("products_raw", refresh.refresh_products)):
+        assert refreshed(read_table(spark, data_dir("sf0.001"), table).limit(0), store(spark)).count() == 0
+
+
+def test_loads_in_a_repeated_hour_stay_apart(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 05:30 and 06:30 UTC are both 01:30 on that autumn day
+        raw = spark.createDataFrame([(1, "a", 1762061400), (2, "b", 1762065000)], "customer_id long, name string, at long")
+        raw = raw.select("customer_id", "name", *[F.lit(None).cast("string").alias(c) for c in ("email", "city", "state", "phone")],
+                         F.lit(None).cast("date").alias("signup_date"), F.timestamp_seconds("at").alias("load_ts"))
+        assert {r.customer_id for r in refresh.refresh_customers(raw, store(spark)).collect()} == {1, 2}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockroom.functions import classify
+from stockroom.functions.money import rounded_ratio
 from stockroom.plans import gold, governance, silver
 
 D = dt.date
@@ -234,3 +235,12 @@ def test_report_email_mask_follows_groups(spark):
     masked = {r.customer_id: r.email for r in governance.mask_report_email(report, ()).collect()}
     clear = {r.customer_id: r.email for r in governance.mask_report_email(report, ["data_engineers"]).collect()}
     assert masked == {1: "***@b", 2: None} and clear == {1: "a@b@c", 2: "plain"}
+
+
+def test_ratios_are_rounded_once(spark):
+    cases = [("200000000.00", "200000000.99", 0.0), ("200.00", "200.01", 0.01), ("3.00", "2.00", -33.33), ("0.00", "5.00", None)]
+    frame = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b, _ in cases], "a decimal(28,2), b decimal(28,2)")
+    found = frame.select(rounded_ratio((F.col("b") - F.col("a")) * 100, F.col("a"))).collect()
+    assert [r[0] for r in found] == [w for *_, w in cases]
+    mean = spark.createDataFrame([(Decimal("20000.00") * 7 + Decimal("99.99"), 20000)], "a decimal(28,2), n long")
+    assert mean.select(rounded_ratio(F.col("a"), F.col("n"))).first()[0] == 7.0
