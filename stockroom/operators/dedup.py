@@ -1,16 +1,15 @@
 """Keep one row per key by an explicit ordering.
 
-The survivor is found with ``min_by`` over an ordering struct inside a hash
-aggregate, so partial aggregation runs before the shuffle: a key holding a
-large share of the rows is reduced on the map side instead of being sorted
-in one task, as a ``row_number`` window would.
+The survivor is row 1 of a ``row_number`` window. Spark cuts each task's rows to
+the first per key before the shuffle, so a key that holds a large share of the
+rows sends one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window as W, functions as F, types as T
 
 ASC = "asc"
 DESC = "desc"
@@ -47,6 +46,6 @@ def top_one_per_key(df: DataFrame, keys: Sequence[str],
     result deterministic.
     """
     others = [c for c in df.columns if c not in keys]
-    picked = (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*others), ordering_key(df, order)).alias("_top")))
-    return picked.select(*keys, *[F.col("_top")[c].alias(c) for c in others]).select(*df.columns)
+    columns = {ASC: Column.asc_nulls_last, DESC: Column.desc_nulls_last}
+    ranked = W.partitionBy(*keys).orderBy(*[columns[direction](F.col(name)) for name, direction in order])
+    return df.withColumn("_row", F.row_number().over(ranked)).where("_row = 1").drop("_row")

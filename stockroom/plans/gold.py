@@ -94,8 +94,7 @@ def customer_metrics(sales: DataFrame, customers: DataFrame) -> DataFrame:
                     "customer_type",
                     F.col("type_mean").alias("avg_order_value_by_customer_type"),
                     F.col("purchases").alias("total_purchases"),
-                    "value_segment")
-            .orderBy(F.col("customer_clv").desc_nulls_last()))
+                    "value_segment"))
 
 
 def segment_order_value(sales: DataFrame) -> DataFrame:
@@ -142,8 +141,7 @@ def customer_last_purchase(customers: DataFrame, sales: DataFrame) -> DataFrame:
                     "signup_date", "last_purchase_date", "last_order_id", "last_purchase_amount",
                     "total_orders", "total_lifetime_value",
                     days.alias("days_since_last_purchase"),
-                    classify.activity_status(has_sales, -days).alias("customer_activity_status"))
-            .orderBy(F.col("days_since_last_purchase").desc_nulls_last()))
+                    classify.activity_status(has_sales, -days).alias("customer_activity_status")))
 
 
 def customer_recency(customers: DataFrame, sales: DataFrame, as_of) -> DataFrame:

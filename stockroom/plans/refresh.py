@@ -12,6 +12,8 @@ from stockroom.sources.store import TableStore
 
 LAST_LOAD = "stockroom.last_load_ts"
 SILVER, GOLD = "silver", "gold"
+PRODUCT_DIMENSION = ("product_id string, product_name string, category string, price decimal(10,2), "
+                     "supplier_id string, effective_date date, end_date date, is_current boolean, version int")
 
 
 def _applied(store: TableStore, table: str) -> dict[int, int]:
@@ -59,12 +61,34 @@ def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_
     return dim
 
 
-def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: int | None):
+def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: int | None = None,
+                    only_new: bool = False) -> DataFrame:
     props = governance.annotation_properties(table)
     if last_load is not None:
         props[LAST_LOAD] = str(last_load)
-    return store.publish(SILVER, table, governance.with_column_tags(df, table),
-                         comment=governance.COMMENTS.get(table), properties=props)
+    put = store.create_if_absent if only_new else store.publish
+    return put(SILVER, table, governance.with_column_tags(df, table),
+               comment=governance.COMMENTS.get(table), properties=props)
+
+
+def publish_clean_tables(store: TableStore, sales_raw: DataFrame, suppliers_raw: DataFrame, run_ts,
+                         only_new: bool = False) -> dict[str, DataFrame]:
+    """The cleaned sales and suppliers as silver tables; with ``only_new``, existing ones stay as they are."""
+    cleaned = {"sales_clean": silver.clean_sales(sales_raw, run_ts),
+               "suppliers_clean": silver.clean_suppliers(suppliers_raw, run_ts)}
+    return {name: _publish_silver(store, name, df, only_new=only_new) for name, df in cleaned.items()}
+
+
+def promote_products(source: TableStore, target: TableStore, table: str = "products_scd2") -> DataFrame:
+    """The stored product dimension of one environment copied into that of another.
+
+    The target table is declared without rows first. Columns go by name and
+    take the declared types; a value that does not fit ends the run before the
+    target changes.
+    """
+    declared = target.create_if_absent(SILVER, table, target.spark.createDataFrame([], PRODUCT_DIMENSION))
+    rows = source.read(SILVER, table).to(declared.schema)
+    return _publish_silver(target, table, rows)
 
 
 def refresh_customers(raw: DataFrame, store: TableStore, table: str = "customers_clean",
@@ -120,13 +144,8 @@ def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: Table
     written: list[tuple[str, str, DataFrame]] = []
     run_ts = F.lit(run_ts).cast("timestamp")
     if SILVER in layers:
-        cleaned = {"sales_clean": silver.clean_sales(bronze["sales_raw"], run_ts),
-                   "suppliers_clean": silver.clean_suppliers(bronze["suppliers_raw"], run_ts)}
-        for name, df in cleaned.items():
-            if create_only and store.exists(SILVER, name):
-                written.append((SILVER, name, store.read(SILVER, name)))
-            else:
-                written.append((SILVER, name, _publish_silver(store, name, df, None)))
+        cleaned = publish_clean_tables(store, bronze["sales_raw"], bronze["suppliers_raw"], run_ts, create_only)
+        written += [(SILVER, name, df) for name, df in cleaned.items()]
         written.append((SILVER, "customers_clean",
                         refresh_customers(bronze["customers_raw"], store, rebuild=True)))
         written.append((SILVER, "products_scd2",

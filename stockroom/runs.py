@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.plans import bronze as bronze_checks
-from stockroom.plans import gold, governance, refresh, silver, synth
+from stockroom.plans import analysis, gold, governance, refresh, silver, synth
 from stockroom.plans.ingest import FEEDS, LandingLoader
 from stockroom.session import run_dir
 from stockroom.sources import bronze
@@ -120,6 +120,22 @@ def scd2_reapply_idempotent(spark, root):
     return refresh.refresh_products(raw, store, reapply_last=True)
 
 
+def create_clean_tables_once(spark, root, run_times=("2026-09-01 00:00:00Z", "2026-09-02 00:00:00Z")):
+    """Create the cleaned sales and supplier tables; runs after the first leave them alone."""
+    store = _store(spark)
+    for run_ts in run_times:
+        refresh.publish_clean_tables(store, _read(spark, root, bronze.SALES), _read(spark, root, bronze.SUPPLIERS),
+                                     run_ts, only_new=True)
+    return store.read("silver", "sales_clean")
+
+
+def promote_products_dimension(spark, root, source="dev", target="uat"):
+    """Build the product dimension in one environment and carry it into another."""
+    stores = [TableStore(spark, run_dir(spark, "store"), env) for env in (source, target)]
+    refresh.refresh_products(_read(spark, root, bronze.PRODUCTS), stores[0], rebuild=True)
+    return refresh.promote_products(*stores)
+
+
 # --- gold -----------------------------------------------------------------
 
 def sales_summary_report(spark, root):
@@ -152,7 +168,7 @@ def customer_last_purchase_report(spark, root):
 def customer_last_purchase_masked(spark, root, groups=()):
     """The last-purchase report with emails masked for the reader's groups."""
     report = gold.customer_last_purchase(_customers(spark, root), _sales_clean(spark, root))
-    return governance.mask_report_email(report, groups)
+    return governance.mask_report_email(report, groups).orderBy(F.col("days_since_last_purchase").desc_nulls_last())
 
 
 def customer_recency_as_of(spark, root, as_of=None):
@@ -245,6 +261,34 @@ def approx_customer_value_quantiles(spark, root):
     return gold.approx_value_quantiles(_sales_clean(spark, root))
 
 
+# --- analyses -------------------------------------------------------------
+
+def sales_fact_as_sold(spark, root):
+    """Every sale once, with its product as it was that day and its customer's town."""
+    return analysis.sales_as_sold(dedup_sales_by_id(spark, root), _products(spark, root), _customers(spark, root))
+
+
+def customer_cohort_repeat_rate(spark, root):
+    """Per signup month, buyers who bought again within 30, 90 and 180 days."""
+    return analysis.cohort_repeat_rates(_customers(spark, root), dedup_sales_by_id(spark, root))
+
+
+def revenue_reconciliation(spark, root):
+    """Per month, why the revenue of the sales summary differs from what landed."""
+    return analysis.revenue_reconciliation(_read(spark, root, bronze.SALES), dedup_sales_by_id(spark, root),
+                                           _products(spark, root))
+
+
+def price_change_effect(spark, root):
+    """Units and revenue in the 30 days before and after each price change."""
+    return analysis.price_change_effects(_products(spark, root), dedup_sales_by_id(spark, root))
+
+
+def product_companions(spark, root):
+    """Per product, the five others that most of its customers also bought."""
+    return analysis.product_companions(_sales_clean(spark, root))
+
+
 # --- governance -----------------------------------------------------------
 
 def sales_secure_view(spark, root):
@@ -281,10 +325,10 @@ def mask_phone_values(spark, root):
 
 
 def governance_annotations(spark, root):
-    """Refresh the customer dimension and the reports, then read the tags back."""
+    """Publish the customer dimension and the sales summary with their tags, then read the tags back."""
     store = _store(spark)
-    tables = {n: _read(spark, root, n) for n in bronze.BRONZE_TABLES}
-    refresh.full_refresh(spark, tables, store, bronze.latest_load_ts(tables[bronze.SALES]))
+    refresh.refresh_customers(_read(spark, root, bronze.CUSTOMERS), store, rebuild=True)
+    _published(store, "gold", "sales_summary", gold.sales_summary(_sales_clean(spark, root), _products(spark, root)))
     return governance.read_tags(spark, store, [("silver", "customers_clean"), ("gold", "sales_summary")])
 
 

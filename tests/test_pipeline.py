@@ -70,3 +70,47 @@ def test_plans_stay_in_the_jvm(spark, name):
     df = getattr(runs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_clean_tables_are_created_once(spark):
+    root = data_dir("odd")
+    created = runs.create_clean_tables_once(spark, root)
+    assert _rows(created) == _rows(runs.clean_sales(spark, root, "2026-09-01 00:00:00Z"))
+
+
+def test_only_the_missing_clean_table_is_created(spark):
+    store = TableStore(spark, run_dir(spark, "test-once"), f"t{uuid.uuid4().hex[:8]}")
+    sales, suppliers = (bronze.read_table(spark, data_dir("odd"), n) for n in ("sales_raw", "suppliers_raw"))
+    refresh.publish_clean_tables(store, sales.limit(0), suppliers.limit(0), "2026-09-01")
+    spark.sql(f"DROP VIEW {store.name('silver', 'suppliers_clean')}")
+    refresh.publish_clean_tables(store, sales, suppliers, "2026-09-02", only_new=True)
+    assert store.read("silver", "sales_clean").isEmpty()
+    assert not store.read("silver", "suppliers_clean").isEmpty()
+
+
+def test_promoted_dimension_is_the_built_one_each_time(spark):
+    names = [f"t{uuid.uuid4().hex[:8]}" for _ in range(2)]
+    for scale in ("odd", "sf0.001"):
+        promoted = runs.promote_products_dimension(spark, data_dir(scale), *names)
+        assert _rows(promoted) == _rows(runs.products_dimension(spark, data_dir(scale)))
+
+
+def test_promotion_refuses_values_that_do_not_fit(spark):
+    stores = [TableStore(spark, run_dir(spark, "test-promote"), f"t{uuid.uuid4().hex[:8]}") for _ in range(2)]
+    runs_of = runs.products_dimension(spark, data_dir("odd"))
+    stores[0].publish("silver", "products_scd2", runs_of)
+    before = _rows(refresh.promote_products(*stores))
+    wide = runs_of.selectExpr("* except (price)", "cast(123456789012.5 as decimal(20,2)) as price")
+    stores[0].publish("silver", "products_scd2", wide)
+    with pytest.raises(Exception):
+        refresh.promote_products(*stores)
+    assert _rows(stores[1].read("silver", "products_scd2")) == before
+
+
+def test_governance_annotations_read_back(spark):
+    tags = runs.governance_annotations(spark, data_dir("sf0.001"))
+    assert {r.object_name for r in tags.collect()} == {"customers_clean", "sales_summary"}
