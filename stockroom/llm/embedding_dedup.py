@@ -19,19 +19,24 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells(distinct: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
+def _cells(distinct: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radius: float) -> DataFrame:
     """Each vector in its home cell, that of the nearest pivot, and copied to all cells near it.
 
     A vector x with home pivot p is at least (d(x,q)^2 - d(x,p)^2) / (2 d(p,q))
     from any vector whose home is q, by the triangle inequality on the
     boundary between p and q. Where that is at most ``radius``, x is copied to q.
+    Pivots are those of the vector's own label and length; without any, all such
+    vectors share one cell.
     """
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)
 
     def placed(frames):
         for frame in frames:
-            for dims, rows in frame.groupby(frame["embedding"].map(len)):
-                centres = shared.value[dims]
+            for own, rows in frame.groupby([frame["label"], frame["embedding"].map(len)]):
+                centres = shared.value.get(own)
+                if centres is None:
+                    yield rows.assign(cell=np.int32(0), home=True)
+                    continue
                 between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
                 for start in range(0, len(rows), BLOCK):
                     part = rows.iloc[start:start + BLOCK]
@@ -48,28 +53,30 @@ def _cells(distinct: DataFrame, pivots: dict[int, np.ndarray], radius: float) ->
 
 
 def _linked(cosine: float):
-    """Compares the vectors of one group; in a group of two parts, across the parts only."""
+    """Compares the vectors at home in one group with all in it; of two parts, across them only."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         units = _unit(rows["embedding"])
         part, copies = rows["part"].to_numpy(), rows["copies"].to_numpy()
         across = part.min() != part.max()
         number = np.zeros(len(rows), np.int64)
-        group = np.arange(len(rows))
-        for start in range(0, len(rows), BLOCK):
-            near = units[start:start + BLOCK] @ units.T >= cosine
-            own = np.arange(len(near))
-            near[own, start + own] = False
+        every = np.arange(len(rows))
+        group = every.copy()
+        at_home = np.flatnonzero(rows["home"])
+        for start in range(0, len(at_home), BLOCK):
+            asked = at_home[start:start + BLOCK]
+            near = units[asked] @ units.T >= cosine
+            near[np.arange(len(asked)), asked] = False
             if across:
-                near &= part[start:start + BLOCK, None] != part
-            number[start:start + BLOCK] = near @ copies
-            for i in np.flatnonzero(near.any(axis=1)):
-                met = np.unique(np.append(group[near[i]], group[start + i]))
+                near &= part[asked, None] != part
+            linked = np.flatnonzero(near.any(axis=1))
+            number[asked[linked]] = near[linked] @ copies
+            for i in linked:
+                met = np.unique(np.append(group[near[i]], group[asked[i]]))
                 if len(met) > 1:
                     group[np.isin(group, met)] = met[0]
         first = rows["first"].to_numpy()
-        found = number > 0
-        return pd.DataFrame({"first": first[found], "near": first[group[found]],
-                             "links": np.where(rows["home"], number, 0)[found]})
+        found = (number > 0) | (group != every)
+        return pd.DataFrame({"first": first[found], "near": first[group[found]], "links": number[found]})
     return compare
 
 
@@ -81,8 +88,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, per_cell: int = 4096,
     at ``cosine`` or more, in double precision. Null labels and vectors that
     are null, empty, zero or not finite throughout link with nothing.
 
-    Equal vectors are compared once and counted. About one pivot per
-    ``per_cell`` distinct vectors is drawn, up to ``most_pivots``. Each cell is
+    Equal vectors are compared once and counted. A hash draws about one pivot
+    per ``per_cell`` distinct vectors, or ``most_pivots`` in all. Each cell is
     compared on its own: a vector's links are counted in its home cell, where
     copies of all its possible partners are. A cell of over ``most_rows``
     vectors is split into parts, and each pair of parts is one group, so no
@@ -98,11 +105,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, per_cell: int = 4096,
     distinct = settle(usable.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
 
-    pivots: dict[int, np.ndarray] = {}
-    for lengths in distinct.groupBy(F.size("embedding").alias("dims")).count().collect():
-        drawn = distinct.where(F.size("embedding") == lengths.dims).orderBy(F.xxhash64("first")).limit(
-            min(most_pivots, -(-lengths["count"] // per_cell))).select("embedding").toPandas()
-        pivots[lengths.dims] = _unit(drawn["embedding"])
+    one_of = max(per_cell, -(-distinct.count() // most_pivots))
+    drawn = distinct.where(F.pmod(F.xxhash64("first"), F.lit(one_of)) == 0).select("label", "embedding").toPandas()
+    pivots = {own: _unit(rows["embedding"]) for own, rows in drawn.groupby(
+        [drawn["label"], drawn["embedding"].map(len)])}
     cells = settle(_cells(distinct, pivots, float(np.sqrt(2 - 2 * cosine))).withColumn(
         "dims", F.size("embedding")), "vector-cells")
 
