@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -292,9 +293,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with a column ``decoded`` (replacing one so named): the text of its ``ids``."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("string")
-    def text_of(ids):
-        raw = shared.value.raw.__getitem__
-        return ids.map(lambda own: b"".join(map(raw, own.tolist()))[1:].decode())
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        spelled = pa.array(shared.value.raw, pa.large_binary()).take(ids.flatten())
+        ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), spelled),
+                                pa.scalar(b"", pa.large_binary()))
+        return pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
 
     return encoded.withColumn("decoded", text_of("ids"))
