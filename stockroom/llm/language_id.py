@@ -85,15 +85,15 @@ def fit_models(texts: dict[str, list[bytes]]) -> ByteModels:
 def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> ByteModels:
     """Models from ``text`` and non-null ``lang`` of ``docs``.
 
-    At most ``per_language`` whole texts of up to ``longest`` characters each
+    At most ``per_language`` different whole texts of up to ``longest`` characters each
     are taken per language, in order of a hash of the text. They and the table
     of code lengths (about 8 MB a language) are all that the driver holds.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                        & (F.length("text") <= longest)).select("lang", F.xxhash64("text").alias("at"))
+                        & (F.length("text") <= longest)).select("lang", F.xxhash64("text").alias("at")).distinct()
     order = Window.partitionBy("lang").orderBy("at")
     chosen = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    hashes = F.broadcast(chosen.select("lang", "at").distinct())
+    hashes = F.broadcast(chosen.select("lang", "at"))
     sample = docs.where(F.length("text") <= longest).select("lang", "text", F.xxhash64("text").alias("at")).join(
         hashes, ["lang", "at"], "left_semi").select("lang", "text").distinct()
     texts: dict[str, list[bytes]] = {}
