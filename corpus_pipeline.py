@@ -15,11 +15,15 @@ from stockroom.llm.tables import settle
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter, which have no language."""
-    found = language_id.identify(docs, language_id.learn_languages(docs))
-    rejected = settle(found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(
-        F.col("id").alias("doc_id")).distinct(), "no-language")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Writes each document's predicted language into ``lang``; drops documents without a letter.
+
+    Where no language could be learned, ``lang`` stays as it is.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*docs.columns).alias("doc"), "text")
+    found = language_id.identify(lettered, language_id.learn_languages(docs), id_col="doc")
+    predicted = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    return found.select("id.*", predicted.alias("predicted")).withColumn(
+        "lang", F.coalesce("predicted", "lang")).select(docs.columns)
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

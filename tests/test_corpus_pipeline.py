@@ -1,0 +1,28 @@
+"""Stages of the document pipeline. All texts here are made up for the tests."""
+
+import pytest
+
+pytest.importorskip("stockroom.llm")
+
+import corpus_pipeline
+
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def languages(spark, rows):
+    docs = spark.createDataFrame([(i, text, lang, "s", len(text or "")) for i, (text, lang) in enumerate(rows)], COLUMNS)
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    return {r.doc_id: (r.text, r.lang) for r in found.collect()}
+
+
+def test_predicted_language_is_written(spark):
+    taught = [(f"tik tok tak {i}", "aa") for i in range(20)] + [(f"molo malu mila {i}", "bb") for i in range(20)]
+    found = languages(spark, [*taught, ("tak tik tok tak", None), ("mila molo malu", "aa"), ("12 !", "aa"), (None, "bb")])
+    assert len(found) == 42
+    assert found[40] == ("tak tik tok tak", "aa") and found[41] == ("mila molo malu", "bb")
+
+
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    found = languages(spark, [("tik tok", None), ("a" * 20_001, "aa"), ("12", None)])
+    assert {i: lang for i, (_, lang) in found.items()} == {0: None, 1: "aa"}
