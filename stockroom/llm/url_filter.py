@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from stockroom.llm.tables import settle
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_share", "suffix_blocked"]
+SUFFIX_LABELS = (1, 2, 3)
 
 
 class Rule(NamedTuple):
@@ -65,38 +67,49 @@ def _with_features(rows: DataFrame, suffixes: DataFrame) -> DataFrame:
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(length, F.lit(1)),
         "entropy": _entropy(url),
         "parameters": F.regexp_count(url, F.lit("[?&][^?&=#]+=")).cast("double")})
-    joined = measured.join(suffixes, "suffix", "left").fillna(
-        {"suffix_share": 0.0, "suffix_blocked": 0.5})
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined)
+    for labels in SUFFIX_LABELS:
+        own = suffixes.select(F.col("suffix").alias(f"suffix{labels}"), F.col("share").alias(f"share{labels}"),
+                              F.col("of_blocked").alias(f"of_blocked{labels}"))
+        measured = measured.withColumn(f"suffix{labels}", F.substring_index("host", ".", -labels)).join(
+            own, f"suffix{labels}", "left")
+    longest_first = SUFFIX_LABELS[::-1]
+    found = measured.withColumns({
+        "suffix_share": F.coalesce(*[f"share{n}" for n in longest_first], F.lit(0.0)),
+        "suffix_blocked": F.coalesce(*[f"of_blocked{n}" for n in longest_first], F.lit(0.5))})
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
 
 
 def _suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """Per host suffix, its share of the labelled URLs and the smoothed share that is blocked."""
+    """Per host suffix of one to three labels, its share of the labelled URLs and the smoothed share blocked."""
     total = max(1, labelled.count())
-    return settle(labelled.groupBy("suffix").agg(
-        (F.count("*") / F.lit(float(total))).alias("suffix_share"),
-        ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("suffix_blocked")), "url-suffixes")
+    ends = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in SUFFIX_LABELS]))
+    return settle(labelled.select(F.explode(ends).alias("suffix"), "blocked").groupBy("suffix").agg(
+        (F.count("*") / F.lit(float(total))).alias("share"),
+        ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("of_blocked")), "url-suffixes")
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None,
-          most_rows: int = 100_000, rounds: int = 20, depth: int = 3) -> DataFrame:
+          most_rows: int = 100_000, rounds: int = 20, depth: int = 3, surety: float = 0.8) -> DataFrame:
     """``(page, host, path, rule, verdict)`` per row of ``pages``; ``page`` holds the whole row.
 
     ``labelled`` holds ``url`` and ``blocked`` (0 or 1); without it the URLs
-    that a rule fits teach their verdicts. The trees learn from about
-    ``most_rows`` of them at most, chosen by a hash of the URL, with both
-    verdicts weighing the same; the suffix statistics count all. If only one verdict was ever taught, it is given;
-    if none was, URLs are allowed. Null URLs have empty host and path.
+    that a rule fits teach their verdicts, on hosts that some rule covers
+    whole: where rules name only paths, they say nothing about the rest of the
+    host. The trees learn from about ``most_rows`` of them at most, chosen by a
+    hash of the URL, with both verdicts weighing the same; the suffix
+    statistics count all. A URL without a rule is blocked where the trees give
+    that a probability of ``surety`` or more. If only one verdict was ever
+    taught, it is given; if none was, URLs are allowed. Null URLs have empty host and path.
     """
     def parted(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))}).withColumn(
-            "suffix", F.substring_index("host", ".", -1))
+        return rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
 
     judged = parted(pages.select(F.struct("*").alias("page"), F.col("url"))).withColumn(
         "fit", fitting_rule(F.col("host"), F.col("path"), rules))
+    whole_hosts = [rule for rule in rules if rule.path == "/"]
     taught = parted(labelled.select("url", "blocked")) if labelled is not None else judged.where(
-        "fit is not null").select("url", "host", "path", "suffix",
-                                  (F.col("fit.verdict") == "block").cast("int").alias("blocked"))
+        F.col("fit").isNotNull() & fitting_rule(F.col("host"), F.lit("/"), whole_hosts).isNotNull()).select(
+        "url", "host", "path", (F.col("fit.verdict") == "block").cast("int").alias("blocked"))
     taught = settle(taught.where("blocked is not null"), "labelled-urls")
     of_class = {r.blocked: r["count"] for r in taught.groupBy("blocked").count().collect()}
     if len(of_class) < 2:
@@ -107,10 +120,12 @@ def judge(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None =
         sample = taught.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
         suffixes = _suffix_statistics(taught)
         balance = F.when(F.col("blocked") == 1, 0.5 / of_class[1]).otherwise(0.5 / of_class[0])
+        # Each URL is shown a second time as if its suffix were new, so that new suffixes speak for neither verdict.
+        shown = _with_features(sample, suffixes).unionByName(_with_features(sample, suffixes.limit(0)))
         trees = GBTClassifier(labelCol="blocked", featuresCol="features", weightCol="weight", maxIter=rounds,
-                              maxDepth=depth, seed=42).fit(_with_features(sample, suffixes).select(
+                              maxDepth=depth, seed=42).fit(shown.select(
             "features", "blocked", (balance * sum(of_class.values())).alias("weight")))
         guessed = trees.transform(_with_features(judged, suffixes)).withColumn(
-            "guess", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
+            "guess", F.when(vector_to_array("probability")[1] >= surety, "block").otherwise("allow"))
     return guessed.select("page", "host", "path", "fit.rule",
                           F.coalesce("fit.verdict", "guess").alias("verdict"))
