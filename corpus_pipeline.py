@@ -43,11 +43,17 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document's best segmentation into vocabulary pieces, with language and source."""
+    """Each document's three best segmentations into pieces and a digest of the decoded text.
+
+    ``others`` tells how the second and third differ from ``ids``, the best,
+    and ``score`` is the best one's. Language and source stay with the document.
+    """
+    vocabulary = piece_vocabulary()
     ids = pieces.encode(docs.select(F.struct("doc_id", "lang", "source").alias("doc"), "text"),
-                        piece_vocabulary(), n=1, id_col="doc")
-    return ids.select("id.*", F.size("ids").cast("long").alias("n_pieces"), "ids",
-                      F.element_at("scores", 1).alias("score"))
+                        vocabulary, n=3, id_col="doc")
+    return pieces.decode(ids, vocabulary).select(
+        "id.*", F.size("ids").cast("long").alias("n_pieces"), "ids", F.element_at("scores", 1).alias("score"),
+        "scores", "others", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """Stages of the document pipeline. All texts here are made up for the tests."""
 
+import hashlib
+
 import pytest
 
 pytest.importorskip("stockroom.llm")
@@ -26,3 +28,11 @@ def test_predicted_language_is_written(spark):
 def test_documents_stay_if_no_language_can_be_learned(spark):
     found = languages(spark, [("tik tok", None), ("a" * 20_001, "aa"), ("12", None)])
     assert {i: lang for i, (_, lang) in found.items()} == {0: None, 1: "aa"}
+
+
+def test_encoding_gives_other_segmentations_and_the_text_back(spark):
+    text = "naïve  cats, and dogs"
+    row = corpus_pipeline.encoded(spark, spark.createDataFrame([(1, text, "en", "s", len(text))], COLUMNS), "").first()
+    assert (row.doc_id, row.lang, row.source) == (1, "en", "s")
+    assert len(row.scores) == 3 and len(row.others) == 2 and row.score == max(row.scores)
+    assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
