@@ -44,34 +44,55 @@ def replies_in_order(turns: DataFrame) -> DataFrame:
                                ).withColumn("score", F.lit(0.0))
 
 
+def _doubled(jumps: DataFrame) -> list[DataFrame]:
+    """Jumps over 1, 2, 4, 8 ... replies; the last are none, unless replies run in a circle.
+
+    ``least`` is the smallest id that a jump starts from or passes.
+    """
+    longest = jumps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    found = [jumps]
+    while 2 ** (len(found) - 1) <= longest and not jumps.isEmpty():
+        second = jumps.select(F.col("conv_id").alias("conv"), F.col("from").alias("via"),
+                              F.col("to").alias("end"), F.col("least").alias("later"))
+        jumps = settle(jumps.join(second, (F.col("conv_id") == F.col("conv")) & (F.col("to") == F.col("via")))
+                       .select("conv_id", "from", F.col("end").alias("to"), F.least("least", "later").alias("least")),
+                       "reply-jumps")
+        found.append(jumps)
+    return found
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """``(conv_id, leaf, message_id, back)``: the messages from each leaf back to its root.
 
     Self-joins double the reach each time: first the parent, then up to 3, 7,
     15 ... replies back, so a thread of n replies takes log2(n) rounds. Only
     ids are joined, and each round's jumps are written before the next.
-    A reply to a missing message, or to one with no smaller id, starts a tree.
+    A reply to a missing message or to itself starts a tree. So does the
+    message with the smallest id where replies run in a circle.
     """
     keys = messages.select("conv_id", "message_id")
-    links = messages.where("parent_id < message_id").select("conv_id", "message_id", "parent_id")
+    links = messages.where("parent_id != message_id").select("conv_id", "message_id", "parent_id")
     jumps = settle(links.join(keys.withColumnRenamed("message_id", "parent_id"),
                               ["conv_id", "parent_id"], "left_semi")
-                   .select("conv_id", F.col("message_id").alias("from"), F.col("parent_id").alias("to")),
-                   "reply-jumps")
+                   .select("conv_id", F.col("message_id").alias("from"), F.col("parent_id").alias("to"),
+                           F.col("message_id").alias("least")), "reply-jumps")
+    doubled = _doubled(jumps)
+    endless = doubled[-1]
+    if not endless.isEmpty():
+        # Jumps longer than any thread all end in a circle, and reach each of its messages.
+        circles = endless.select("conv_id", F.col("to").alias("from")).distinct()
+        roots = endless.where(F.col("least") == F.col("from")).join(circles, ["conv_id", "from"], "left_semi")
+        jumps = settle(jumps.join(roots.select("conv_id", "from"), ["conv_id", "from"], "left_anti")
+                       .select(jumps.columns), "reply-jumps")
+        doubled = _doubled(jumps)
     parents = jumps.select("conv_id", F.col("to").alias("message_id")).distinct()
     reach = keys.join(parents, ["conv_id", "message_id"], "left_anti").select(
         "conv_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("back"))
-    step = 1
-    while not jumps.isEmpty():
+    for k, jumps in enumerate(doubled[:-1]):
         further = reach.join(jumps, (reach.conv_id == jumps.conv_id) & (reach.message_id == jumps["from"])
                              ).select(reach.conv_id, "leaf", F.col("to").alias("message_id"),
-                                      (F.col("back") + step).alias("back"))
+                                      (F.col("back") + 2 ** k).alias("back"))
         reach = settle(reach.unionByName(further), "reply-branches")
-        second = jumps.select(F.col("conv_id").alias("conv"), F.col("from").alias("via"),
-                              F.col("to").alias("end"))
-        jumps = settle(jumps.join(second, (F.col("conv_id") == F.col("conv")) & (F.col("to") == F.col("via")))
-                       .select("conv_id", "from", F.col("end").alias("to")), "reply-jumps")
-        step *= 2
     return reach
 
 
