@@ -44,6 +44,11 @@ def replies_in_order(turns: DataFrame) -> DataFrame:
                                ).withColumn("score", F.lit(0.0))
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """``conv_id`` in a struct, which unlike a bare null equals itself in joins."""
+    return rows.withColumn("conv_id", F.struct("conv_id"))
+
+
 def _doubled(jumps: DataFrame) -> list[DataFrame]:
     """Jumps over 1, 2, 4, 8 ... replies; the last are none, unless replies run in a circle.
 
@@ -68,8 +73,10 @@ def branches(messages: DataFrame) -> DataFrame:
     15 ... replies back, so a thread of n replies takes log2(n) rounds. Only
     ids are joined, and each round's jumps are written before the next.
     A reply to a missing message or to itself starts a tree. So does the
-    message with the smallest id where replies run in a circle.
+    message with the smallest id where replies run in a circle. Messages with
+    a null ``conv_id`` form one conversation.
     """
+    messages = _keyed(messages)
     keys = messages.select("conv_id", "message_id")
     links = messages.where("parent_id != message_id").select("conv_id", "message_id", "parent_id")
     jumps = settle(links.join(keys.withColumnRenamed("message_id", "parent_id"),
@@ -93,7 +100,7 @@ def branches(messages: DataFrame) -> DataFrame:
                              ).select(reach.conv_id, "leaf", F.col("to").alias("message_id"),
                                       (F.col("back") + 2 ** k).alias("back"))
         reach = settle(reach.unionByName(further), "reply-branches")
-    return reach
+    return reach.withColumn("conv_id", F.col("conv_id.conv_id"))
 
 
 def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -103,14 +110,14 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     with one row per message. Branches rank by the sum of their messages'
     scores, ties by the smaller leaf id; ``best`` of them stay per
     conversation, None keeps all. Null text or role counts as empty, a null
-    score as 0.
+    score as 0. Messages with a null ``conv_id`` form one conversation.
 
     Returns ``conv_id, leaf, rank, score, formatted, loss``. ``loss`` lists
     ``(start, length)`` in characters of each assistant text inside
     ``formatted``. A turn reads ``<turn ROLE>``, newline, text, newline,
     ``</turn>``, newline.
     """
-    paths = branches(messages)
+    paths, messages = _keyed(branches(messages)), _keyed(messages)
     bodies = messages.select(
         "conv_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -133,7 +140,7 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
             F.when(t.learned, F.concat(done.spans, F.array(F.struct(
                 (done.end + F.length(t.head)).alias("start"), F.length(t.body).alias("length")))))
             .otherwise(done.spans).alias("spans")), lambda done: done.spans)
-    return threads.select("conv_id", "leaf", "rank", "score", F.array_join(marked, "").alias("formatted"),
+    return threads.select("conv_id.conv_id", "leaf", "rank", "score", F.array_join(marked, "").alias("formatted"),
                           spans.alias("loss"))
 
 
