@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import utf8_rows
@@ -102,23 +101,27 @@ def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_
     return fit_models({lang: sorted(own) for lang, own in texts.items()})
 
 
+def language_of(text: Column, models: ByteModels) -> Column:
+    """``struct(lang_pred, score)`` of a text; see :func:`identify`."""
+    shared = SparkSession.active().sparkContext.broadcast(models)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def found_in(texts: pa.Array) -> pa.Array:
+        known = shared.value
+        found = [(UNDETERMINED, 0.0) if text is None or not known.languages else known.predict(text)
+                 for text in utf8_rows(texts)]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
+                                           pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
+
+    return found_in(F.when(text.rlike(r"\p{L}"), text))
+
+
 def identify(docs: DataFrame, models: ByteModels, id_col: str = "doc_id") -> DataFrame:
     """``(id, lang_pred, score)`` of every whole text; only the text decides.
 
     Null texts and texts without a letter are ``und`` with score 0, as are all
-    texts if no language was learned.
+    texts if no language was learned. Of languages that code a text equally
+    short, the first in code point order is given. Repeated rows stay repeated.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            found = [(UNDETERMINED, 0.0) if text is None or not known.languages else known.predict(text)
-                     for text in utf8_rows(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())], ["id", "lang_pred", "score"])
-
-    rows = docs.select(F.col(id_col).alias("id"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
-    return rows.mapInArrow(of_batches, f"id {rows.schema['id'].dataType.simpleString()}, "
-                                       "lang_pred string, score double")
+    return docs.select(F.col(id_col).alias("id"), language_of(F.col("text"), models).alias("found")).select(
+        "id", "found.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import math
 import re
@@ -22,6 +23,8 @@ from stockroom.llm.tables import utf8_rows
 SPACE = "▁"
 LETTER, MARK = "a-zA-ZÀ-ÖØ-öø-ɏ", ".,;:!?\n"
 MOST_WORDS = 250_000
+MOST_RANKED = 20_000
+SLICE_BYTES = 1 << 22
 Segmentation = tuple[float, list[int]]
 Change = tuple[int, int, list[int]]
 
@@ -214,7 +217,7 @@ class Encoder:
         self.vocabulary, self.n = vocabulary, n
         self.split = re.compile(vocabulary.word).findall
         self.words = _Words(vocabulary)
-        self.n_best = lru_cache(50_000)(lambda word: n_best(word, vocabulary, n))
+        self.n_best = lru_cache(MOST_RANKED)(lambda word: n_best(word, vocabulary, n))
 
     def encode(self, text: str) -> tuple[np.ndarray, list[float], list[list[Change]]]:
         """Best ids, the ``n`` best scores, and how each other segmentation differs from the best.
@@ -245,39 +248,57 @@ class Encoder:
         return ids, [total - lost for lost, _ in ranked], changed
 
 
-@lru_cache(1)
-def _encoder(vocabulary: Vocabulary, n: int) -> Encoder:
-    """One encoder per worker process, so that later tasks find the words of earlier ones."""
-    return Encoder(vocabulary, n)
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``SLICE_BYTES`` of text, so that what is made of one stays small."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column).cast(pa.binary())), 0).to_numpy()
+    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def _spelled(ids: pa.ListArray, raw: pa.Array) -> pa.Array:
+    """The text of each list of ids, without the space that encoding put before it."""
+    ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), raw.take(ids.flatten())),
+                            pa.scalar(b"", pa.large_binary()))
+    return pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 3, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
-    """``(id, ids, scores, others)`` of every whole text.
+    """``(id, ids, scores, others, decoded_sha256)`` of every whole text.
 
     ``ids`` is the best segmentation, ``scores`` the totals of the ``n`` best,
     and ``others`` tells how the second, third ... differ from the best; see
     :func:`other_ids`. Like the model, encoding puts one space before the
-    text, and decoding removes it. Null counts as empty.
+    text, and decoding removes it. ``decoded_sha256`` is the digest of the text
+    that decoding ``ids`` gives, so a reader can tell that none was lost. Null
+    counts as empty; repeated rows stay repeated.
+
+    One worker does all of this for a text. It keeps the ways of up to
+    ``MOST_WORDS`` words while its task lasts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     change = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value, n)
-        for batch in batches:
+        encoder, raw = Encoder(shared.value, n), pa.array(shared.value.raw, pa.large_binary())
+        for batch in (part for whole in batches for part in _slices(whole, 1)):
             found = [encoder.encode((text or b"").decode()) for text in utf8_rows(batch.column(1))]
             ends = np.cumsum([0] + [len(f[0]) for f in found])
             flat = np.concatenate([np.empty(0, np.int32), *(f[0] for f in found)])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+            digests = [hashlib.sha256(text).hexdigest() for text in utf8_rows(_spelled(ids, raw))]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                pa.array([f[1] for f in found], pa.list_(pa.float64())),
-                pa.array([f[2] for f in found], pa.list_(pa.list_(change)))], ["id", "ids", "scores", "others"])
+                batch.column(0), ids, pa.array([f[1] for f in found], pa.list_(pa.float64())),
+                pa.array([f[2] for f in found], pa.list_(pa.list_(change))), pa.array(digests, pa.string())],
+                ["id", "ids", "scores", "others", "decoded_sha256"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(of_batches, (
         f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, scores array<double>, "
-        "others array<array<struct<at:int,length:int,ids:array<int>>>>"))
+        "others array<array<struct<at:int,length:int,ids:array<int>>>>, decoded_sha256 string"))
 
 
 def other_ids(ids: list[int], changes: list[Change]) -> list[int]:
@@ -295,10 +316,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        spelled = pa.array(shared.value.raw, pa.large_binary()).take(ids.flatten())
-        ends = np.append(0, np.cumsum(pc.list_value_length(ids)))
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), spelled),
-                                pa.scalar(b"", pa.large_binary()))
-        return pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
+        return _spelled(ids, pa.array(shared.value.raw, pa.large_binary()))
 
     return encoded.withColumn("decoded", text_of("ids"))

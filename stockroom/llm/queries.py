@@ -109,8 +109,6 @@ def piece_vocabulary(folder: str | None = None) -> pieces.Vocabulary:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's three best segmentations into pieces, and a digest of the decoded text."""
-    vocabulary = piece_vocabulary()
-    encoded = pieces.encode(_table(spark, folder, "documents"), vocabulary, n=3)
-    return pieces.decode(encoded, vocabulary).select(
-        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"), "ids", "scores", "others",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = pieces.encode(_table(spark, folder, "documents"), piece_vocabulary(), n=3)
+    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"),
+                          "ids", "scores", "others", "decoded_sha256")
