@@ -19,11 +19,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Where no language could be learned, ``lang`` stays as it is.
     """
-    lettered = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language_id.identify(lettered, language_id.learn_languages(docs), id_col="doc")
-    predicted = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
-    return found.select("id.*", predicted.alias("predicted")).withColumn(
-        "lang", F.coalesce("predicted", "lang")).select(docs.columns)
+    models = language_id.learn_languages(docs)
+    predicted = F.nullif(language_id.language_of(F.col("text"), models)["lang_pred"], F.lit(language_id.UNDETERMINED))
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*docs.columns).alias("doc"), "text")
+    return rows.select(F.col("doc").withField("lang", F.coalesce(predicted, "doc.lang")).alias("doc")).select(
+        "doc.*")
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,12 +48,10 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``others`` tells how the second and third differ from ``ids``, the best,
     and ``score`` is the best one's. Language and source stay with the document.
     """
-    vocabulary = piece_vocabulary()
     ids = pieces.encode(docs.select(F.struct("doc_id", "lang", "source").alias("doc"), "text"),
-                        vocabulary, n=3, id_col="doc")
-    return pieces.decode(ids, vocabulary).select(
-        "id.*", F.size("ids").cast("long").alias("n_pieces"), "ids", F.element_at("scores", 1).alias("score"),
-        "scores", "others", F.sha2("decoded", 256).alias("decoded_sha256"))
+                        piece_vocabulary(), n=3, id_col="doc")
+    return ids.select("id.*", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                      F.element_at("scores", 1).alias("score"), "scores", "others", "decoded_sha256")
 
 
 STAGES = [
