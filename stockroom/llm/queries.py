@@ -13,6 +13,7 @@ from stockroom.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    passage_dedup,
     pieces,
     simhash,
     source_mix,
@@ -112,3 +113,9 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = pieces.encode(_table(spark, folder, "documents"), piece_vocabulary(), n=3)
     return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_pieces"),
                           "ids", "scores", "others", "decoded_sha256")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages of 20 words are cut that stand earlier in the corpus."""
+    cut = passage_dedup.cut_repeats(_table(spark, folder, "documents"), words=20)
+    return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
