@@ -15,6 +15,7 @@ from stockroom.llm import (
     line_dedup,
     passage_dedup,
     pieces,
+    ranked_search,
     simhash,
     source_mix,
     toxicity,
@@ -119,3 +120,9 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """What is left of each document once passages of 20 words are cut that stand earlier in the corpus."""
     cut = passage_dedup.cut_repeats(_table(spark, folder, "documents"), words=20)
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, out of all."""
+    found = ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
