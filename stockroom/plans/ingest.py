@@ -16,7 +16,9 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockroom.sources.landing import FeedSpec, parse_lines
+from stockroom.session import remove_dir
+from stockroom.sources.csv_folders import files_in, lines_of
+from stockroom.sources.landing import FEED_TYPES, FeedSpec, parse_lines
 
 FEEDS = ("customers", "products", "suppliers", "sales")
 MANIFEST_SCHEMA = "file_name string, run_id string, rows_loaded bigint, rows_quarantined bigint"
@@ -89,25 +91,57 @@ class LandingLoader:
         if max_files is not None:
             pending = pending.orderBy("file_name").limit(max_files)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-        todo = lines.join(pending, "file_name", "left_semi")
-        good, bad = parse_lines(todo, FeedSpec.of(feed))
-        good.write.parquet(self._dir("bronze", feed, run_id))
-        bad.write.parquet(self._dir("quarantine", feed, run_id))
-        if commit:
-            written_good = self.spark.read.parquet(self._dir("bronze", feed, run_id))
-            written_bad = self.spark.read.parquet(self._dir("quarantine", feed, run_id))
-            counts = (pending
-                      .join(written_good.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")),
-                            "file_name", "left")
-                      .join(written_bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_quarantined")),
-                            "file_name", "left")
-                      .select("file_name", F.lit(run_id).alias("run_id"),
-                              F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                              F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
-            counts.coalesce(1).write.parquet(self._dir("_manifest", feed, run_id))
+        self._store(lines.join(pending, "file_name", "left_semi"), pending, feed, run_id, commit)
         pending.unpersist()
         return run_id
 
+    def load_folder(self, folder: str, feed: str, base: str | None = None) -> str | None:
+        """Load the CSV files of a folder that were not there, or not loaded, before.
+
+        Each file has its own header; a file is known by its path below ``base``
+        (by default ``folder``). Only the new files are opened; one without a byte
+        counts as new until it is filled. Their names come to
+        the driver, which lists the folder for Spark anyway. Returns the run id, or
+        None if there was nothing to load.
+        """
+        base = base or folder
+        new = files_in(self.spark, folder, base).join(
+            self.manifest(feed).select("file_name"), "file_name", "left_anti").select("file_name", "path").collect()
+        if not new:
+            return None
+        run_id = uuid.uuid4().hex
+        copy = self._dir("_copied", feed, run_id)
+        lines = lines_of(self.spark, [r.path for r in new], base, copy).withColumn("feed", F.lit(feed))
+        self._store(lines, self.spark.createDataFrame([(r.file_name,) for r in new], "file_name string"), feed, run_id)
+        remove_dir(self.spark, copy)
+        return run_id
+
+    def _store(self, lines: DataFrame, files: DataFrame, feed: str, run_id: str, commit: bool = True) -> None:
+        """Write the good and the bad ``lines``, then record the ``files`` they came from."""
+        good, bad = parse_lines(lines, FeedSpec.of(feed))
+        good.write.parquet(self._dir("bronze", feed, run_id))
+        bad.write.parquet(self._dir("quarantine", feed, run_id))
+        if not commit:
+            return
+        counts = files
+        for kind, name in (("bronze", "rows_loaded"), ("quarantine", "rows_quarantined")):
+            written = self.spark.read.parquet(self._dir(kind, feed, run_id))
+            counts = counts.join(written.groupBy("file_name").agg(F.count(F.lit(1)).alias(name)), "file_name", "left")
+        counts.select("file_name", F.lit(run_id).alias("run_id"),
+                      *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("rows_loaded", "rows_quarantined")]
+                      ).coalesce(1).write.parquet(self._dir("_manifest", feed, run_id))
+
+    def all_rows(self, feeds=FEEDS) -> DataFrame:
+        """The bronze rows of all feeds in one table; columns that a feed lacks are NULL."""
+        types = {name: kind for feed in feeds for name, kind in FEED_TYPES[feed]}
+        out = None
+        for feed in feeds:
+            own = self.bronze(feed)
+            rows = own.select(F.lit(feed).alias("feed"), "file_name", *[
+                (F.col(name) if name in own.columns else F.lit(None)).cast(kind).alias(name) for name, kind in types.items()])
+            out = rows if out is None else out.unionByName(rows)
+        return out
+
     def file_report(self, feeds=FEEDS) -> DataFrame:
         """Per loaded file: rows in bronze from it and lines quarantined from it."""
         parts = []
