@@ -99,7 +99,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    network = toxicity.learn_toxicity(docs.where(_fold(5) != 0), _table(spark, folder, "labels"))
+    network = toxicity.learn_toxicity(docs.where(_fold(5) != 0), _table(spark, folder, "labels").where(_fold(5) != 0))
     return toxicity.score_texts(docs, network).withColumnRenamed("id", "doc_id").select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

@@ -51,26 +51,48 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1),
         .otherwise(0.0))
 
 
-def copies(rate: Column, key: Column, seed: int) -> Column:
+def copies(rate: Column, key: Column, seed: Column) -> Column:
     """floor(rate), plus one with probability of the fraction, drawn by a hash of the key."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(1 << 53))
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
+def _seeds(sizes: DataFrame, sources: DataFrame, seed: int, draws: int) -> DataFrame:
+    """``(source, seed)``: of ``draws`` seeds the one by which a source comes nearest to its target.
+
+    All draws are summed in one pass over the sizes.
+    """
+    rows = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).select(
+        sources.source, "size", "rate", "target", "key")
+    seeds = range(seed, seed + draws)
+    missed = rows.groupBy("source").agg(F.first("target").alias("target"), *[
+        F.sum(F.col("size") * copies(F.col("rate"), F.col("key"), F.lit(s))).alias(f"taken{s}") for s in seeds])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{s}") - F.col("target")), F.lit(s).alias("seed"))
+                                    for s in seeds]))
+    return missed.select("source", nearest["seed"].alias("seed"))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3,
-             seed: int = 42) -> DataFrame:
+             seed: int = 42, draws: int = 32) -> DataFrame:
     """``(doc, size, source_size, target, copies)`` for each row; ``doc`` holds the whole row.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns, whatever their
     names, stay inside ``doc``. Reruns draw the same copies. Repeated rows of
-    one ``doc_id`` draw alike.
+    one ``doc_id`` draw alike; null texts have size 0 and are drawn like others.
+    An empty table gives no rows.
+
+    A source of few documents can miss its target by a document's size or more.
+    So each source has ``draws`` draws, and the one nearest to its target counts.
     """
     rows = docs.select(F.struct("*").alias("doc"), word_count(F.col("text")).alias("size"))
-    sources = settle(source_targets(rows.select("doc.source", "size"), weights, max_repeats),
-                     "source-targets")
-    return rows.join(sources, F.col("doc.source").eqNullSafe(sources.source), "left").select(
+    sizes = settle(rows.select("doc.source", "size", F.col("doc.doc_id").alias("key")), "sizes")
+    sources = settle(source_targets(sizes, weights, max_repeats), "source-targets")
+    seeds = _seeds(sizes, sources, seed, draws)
+    drawn = settle(sources.join(seeds, sources.source.eqNullSafe(seeds.source), "left").select(
+        sources["*"], F.coalesce("seed", F.lit(seed)).alias("seed")), "source-draws")
+    return rows.join(drawn, F.col("doc.source").eqNullSafe(drawn.source), "left").select(
         "doc", "size", "source_size", "target",
-        copies(F.col("rate"), F.col("doc.doc_id"), seed).alias("copies"))
+        copies(F.col("rate"), F.col("doc.doc_id"), F.col("seed")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: float = 3,
