@@ -47,35 +47,29 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str
                run_date, null_safe: bool = False) -> DataFrame:
     """Apply one batch (one row per key, dimension types) to ``dim``.
 
-    Open rows whose tracked values changed close on ``run_date``; every batch
-    key left without an open row gets version max + 1 (or 1).
+    An open row whose tracked values changed closes on ``run_date`` and the next
+    version opens; a new key opens version 1. Each key of ``dim`` has one open
+    row, its latest version, as this function leaves it. So only open rows meet
+    the batch, in one join that gives the closed row and its successor at once;
+    closed rows are passed on as they are.
     """
     run_date = _as_date(run_date)
     cols = dim.columns
-    # One aggregate per key gives the open version's values and the top version.
-    state = dim.groupBy(key).agg(
-        F.max_by(F.struct(*tracked), F.when(F.col("is_current"), F.col("version"))).alias("_o"),
-        F.max(F.col("is_current").cast("int")).alias("_has_open"),
-        F.max("version").alias("_max_version"))
-    compared = (batch.join(state, key, "left")
-                .withColumn("_open", F.col("_has_open") == 1)
-                .withColumn("_changed",
-                            F.coalesce(F.col("_open"), F.lit(False))
-                            & F.coalesce(changed(lambda c: F.col("_o")[c], F.col, tracked, null_safe),
-                                         F.lit(False))))
-    expire = compared.where("_changed").select(key, F.lit(True).alias("_expire"))
-    closing = F.coalesce(F.col("_expire"), F.lit(False)) & F.col("is_current")
-    kept = (dim.join(expire, key, "left")
-            .withColumn("end_date", F.when(closing, run_date).otherwise(F.col("end_date")))
-            .withColumn("is_current", F.when(closing, F.lit(False)).otherwise(F.col("is_current")))
-            .select(*cols))
-    inserts = (compared.where(~F.coalesce(F.col("_open"), F.lit(False)) | F.col("_changed"))
-               .select(key, *tracked,
-                       run_date.alias("effective_date"),
-                       F.lit(None).cast("date").alias("end_date"),
-                       F.lit(True).alias("is_current"),
-                       (F.coalesce(F.col("_max_version"), F.lit(0)) + 1).cast("int").alias("version")))
-    return kept.unionByName(inserts.select(*cols))
+    types = {f.name: f.dataType for f in dim.schema.fields}
+
+    def row(**values) -> Column:
+        return F.struct(*[values.get(c, F.col(f"_old.{c}")).cast(types[c]).alias(c) for c in cols])
+
+    met = dim.where("is_current").select(F.col(key), F.struct(*cols).alias("_old")).join(
+        batch.select(F.col(key), F.struct(*tracked).alias("_new")), key, "full_outer")
+    old, new = F.col("_old"), F.col("_new")
+    opened = row(**{key: F.col(key)}, **{c: new[c] for c in tracked}, effective_date=run_date, end_date=F.lit(None),
+                 is_current=F.lit(True), version=F.coalesce(old["version"], F.lit(0)) + 1)
+    differs = new.isNotNull() & F.coalesce(changed(lambda c: old[c], lambda c: new[c], tracked, null_safe), F.lit(False))
+    rows = (F.when(old.isNull(), F.array(opened))
+            .when(differs, F.array(row(end_date=run_date, is_current=F.lit(False)), opened))
+            .otherwise(F.array(row())))
+    return dim.where("not is_current").unionByName(met.select(F.inline(rows)))
 
 
 def empty_dimension(batch: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from stockroom.plans import gold, governance, silver
-from stockroom.sources.store import TableStore
+from stockroom.sources.store import TableStore, quoted
 
 LAST_LOAD = "stockroom.last_load_ts"
+PARTS = "stockroom.parts"
+PART_ROWS = 1_000_000
 SILVER, GOLD = "silver", "gold"
 PRODUCT_DIMENSION = ("product_id string, product_name string, category string, price decimal(10,2), "
                      "supplier_id string, effective_date date, end_date date, is_current boolean, version int")
@@ -22,8 +24,13 @@ def _applied(store: TableStore, table: str) -> dict[int, int]:
     return {r.load: r.rows for r in store.read(SILVER, name).collect()} if store.exists(SILVER, name) else {}
 
 
-def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_load,
-             rebuild: bool, reapply_last: bool = False) -> DataFrame:
+def _part_of(key: str, parts: int) -> Column:
+    """The part of a dimension that holds a key, whatever the key's type."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(parts)).cast("int")
+
+
+def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_load, rebuild: bool = False,
+             reapply_last: bool = False, arrived: DataFrame | None = None, part_rows: int = PART_ROWS) -> DataFrame:
     """Bring a stored dimension up to date with ``raw``, the feed's whole history.
 
     Loads newer than the last applied are merged one by one, each into a new
@@ -32,43 +39,80 @@ def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_
     history and all others are kept. If it is older than every load before, the
     dimension is replayed whole, since the first load marks its new keys.
 
+    The dimension is kept in parts by key of about ``part_rows`` rows. A load
+    reads and rewrites only the parts that hold its keys. ``arrived`` may give
+    the rows that have landed since the last refresh; if they are all of newer
+    loads, the history is not read at all.
+
     The newest applied load is published with the dimension itself, the rows
     per load after it. A run stopped between the two replays those loads.
     """
-    loads = silver.loads_in_order(raw)
-    if rebuild or not loads and not store.exists(SILVER, table):
-        dim = _publish_silver(store, table, whole(raw, None), loads[-1][0] if loads else None)
+    known = store.exists(SILVER, table)
+    props = store.properties(SILVER, table) if known else {}
+    last = int(props[LAST_LOAD]) if LAST_LOAD in props else None
+    parts = int(props.get(PARTS, 0))
+    done = _applied(store, table)
+    new = silver.loads_in_order(arrived) if arrived is not None and parts and last is not None else []
+    if new and new[0][0] > last and not (rebuild or reapply_last):
+        raw, loads = arrived, [(load, None, rows) for load, rows in done.items()] + new
     else:
-        dim = store.read(SILVER, table) if store.exists(SILVER, table) else None
-        last = store.properties(SILVER, table).get(LAST_LOAD) if dim is not None else None
-        done = _applied(store, table)
+        loads = silver.loads_in_order(raw)
+    wanted = max((rows for *_, rows in loads), default=0) // part_rows + 1
+
+    def put(df: DataFrame, touched: list[int] | None, load: int | None) -> DataFrame:
+        marks = governance.annotation_properties(table) | {PARTS: str(parts)}
+        if load is not None:
+            marks[LAST_LOAD] = str(load)
+        return store.publish_parts(SILVER, table, governance.with_column_tags(df, table), _part_of(key, parts),
+                                   range(parts) if touched is None else touched, whole=touched is None,
+                                   comment=governance.COMMENTS.get(table), properties=marks)
+
+    def parts_with(keys: DataFrame) -> list[int]:
+        if parts == 1:
+            return [0]
+        return [r[0] for r in keys.where(F.col(key).isNotNull()).select(_part_of(key, parts)).distinct().collect()]
+
+    if rebuild or not loads and not known:
+        parts = wanted
+        dim = put(whole(raw, None), None, loads[-1][0] if loads else None)
+    else:
+        dim = store.read(SILVER, table) if known else None
         late = [load for load, _, rows in loads if last is not None and load <= int(last) and done.get(load) != rows]
         if late:
-            known = raw.where(F.col("load_ts") <= silver.load_time(int(last)))
-            if late[0] < min(done, default=late[0] + 1):
-                dim = whole(known, None)
+            before = raw.where(F.col("load_ts") <= silver.load_time(last))
+            if not parts or late[0] < min(done, default=late[0] + 1):
+                parts = wanted
+                dim = put(whole(before, None), None, last)
             else:
-                touched = known.where(F.unix_micros("load_ts").isin(late)).select(key).distinct()
-                again = whole(known.join(touched, key, "left_semi"), loads[0][0]).select(*dim.columns)
-                dim = dim.join(touched.select(F.col(key).cast(dim.schema[key].dataType).alias(key)),
-                               key, "left_anti").select(*dim.columns).unionByName(again)
-            dim = _publish_silver(store, table, dim, int(last))
-        pending = loads[-1:] if reapply_last else [x for x in loads if last is None or x[0] > int(last)]
+                keys = before.where(F.unix_micros("load_ts").isin(late)).select(key).distinct()
+                touched = parts_with(keys)
+                again = whole(before.join(keys, key, "left_semi"), loads[0][0]).select(*dim.columns)
+                kept = store.read_parts(SILVER, table, touched, dim.schema).join(
+                    keys.select(F.col(key).cast(dim.schema[key].dataType).alias(key)), key, "left_anti")
+                dim = put(kept.select(*dim.columns).unionByName(again), touched, last)
+        elif dim is not None and (not parts or wanted > 4 * parts):
+            # The feed has outgrown its parts.
+            parts = wanted
+            dim = put(dim, None, last)
+        pending = loads[-1:] if reapply_last else [x for x in loads if last is None or x[0] > last]
         for load, day, _ in pending:
-            dim = _publish_silver(store, table, by_load(dim, silver.load_rows(raw, load), load, day), load)
+            rows = silver.load_rows(raw, load)
+            if dim is None:
+                parts = wanted
+                dim = put(by_load(None, rows, load, day), None, load)
+            else:
+                touched = parts_with(rows)
+                own = store.read_parts(SILVER, table, touched, dim.schema)
+                dim = put(by_load(own, rows, load, day), touched, load)
     store.publish(SILVER, f"{table}_loads", store.spark.createDataFrame(
         [(load, rows) for load, _, rows in loads], "load bigint, rows bigint"))
     return dim
 
 
-def _publish_silver(store: TableStore, table: str, df: DataFrame, last_load: int | None = None,
-                    only_new: bool = False) -> DataFrame:
-    props = governance.annotation_properties(table)
-    if last_load is not None:
-        props[LAST_LOAD] = str(last_load)
+def _publish_silver(store: TableStore, table: str, df: DataFrame, only_new: bool = False) -> DataFrame:
     put = store.create_if_absent if only_new else store.publish
     return put(SILVER, table, governance.with_column_tags(df, table),
-               comment=governance.COMMENTS.get(table), properties=props)
+               comment=governance.COMMENTS.get(table), properties=governance.annotation_properties(table))
 
 
 def publish_clean_tables(store: TableStore, sales_raw: DataFrame, suppliers_raw: DataFrame, run_ts,
@@ -92,22 +136,23 @@ def promote_products(source: TableStore, target: TableStore, table: str = "produ
 
 
 def refresh_customers(raw: DataFrame, store: TableStore, table: str = "customers_clean",
-                      rebuild: bool = False) -> DataFrame:
+                      rebuild: bool = False, **options) -> DataFrame:
     """The stored customer dimension after every load in ``raw``.
 
     A reader or a restart sees the state after some whole number of loads.
     With ``rebuild`` the dimension is built anew in one pass, whatever is
-    stored. A feed without rows gives an empty dimension.
+    stored. A feed without rows gives an empty dimension. ``options``: see
+    :func:`_refresh`.
     """
     def by_load(dim, rows, load, day):
         return silver.apply_customer_batch(dim, silver.customers_batch(rows, silver.load_time(load)))
 
-    return _refresh(raw, store, table, "customer_id", silver.customers_dimension, by_load, rebuild)
+    return _refresh(raw, store, table, "customer_id", silver.customers_dimension, by_load, rebuild, **options)
 
 
 def refresh_products(raw: DataFrame, store: TableStore, table: str = "products_scd2",
                      null_safe: bool = False, reapply_last: bool = False,
-                     rebuild: bool = False) -> DataFrame:
+                     rebuild: bool = False, **options) -> DataFrame:
     """The stored product dimension with its history after every load in ``raw``.
 
     Each load runs on the UTC date of its ``load_ts``. With ``reapply_last``
@@ -119,7 +164,7 @@ def refresh_products(raw: DataFrame, store: TableStore, table: str = "products_s
 
     return _refresh(raw, store, table, "product_id",
                     lambda rows, first_load: silver.products_dimension(rows, null_safe), by_load,
-                    rebuild, reapply_last)
+                    rebuild, reapply_last, **options)
 
 
 SILVER_OBJECTS = ["sales_clean", "suppliers_clean", "customers_clean", "products_scd2"]
@@ -185,6 +230,8 @@ def apply_annotations(store: TableStore) -> None:
         if not store.exists(layer, name):
             continue
         props = governance.annotation_properties(name)
+        if name in governance.COMMENTS:
+            props["comment"] = governance.COMMENTS[name]
         if props:
-            pairs = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(props.items()))
+            pairs = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in sorted(props.items()))
             store.spark.sql(f"ALTER VIEW {store.name(layer, name)} SET TBLPROPERTIES ({pairs})")

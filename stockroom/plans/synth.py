@@ -22,10 +22,10 @@ LAST_NAMES = ["Abara", "Bergstrom", "Castellan", "Dufresne", "Eriksen", "Fontain
 CITIES = [("Albany", "NY"), ("Boise", "ID"), ("Cheyenne", "WY"), ("Duluth", "MN"), ("Eugene", "OR"),
           ("Fargo", "ND"), ("Green Bay", "WI"), ("Helena", "MT"), ("Juneau", "AK"), ("Knoxville", "TN"),
           ("Lubbock", "TX"), ("Mobile", "AL"), ("Norfolk", "VA"), ("Omaha", "NE"), ("Provo", "UT")]
-CATEGORIES = ["Garden", "Stationery", "Toys", "Kitchen", "Outdoor", "Music", "Hardware"]
+CATEGORIES = ["Garden", "Stationery", "Toys", "Kitchen", "Outdoor", "Music", "Hardware", "Bedding"]
 PRODUCT_NAMES = ["Trowel", "Notebook", "Puzzle", "Skillet", "Tent", "Ukulele", "Hammer", "Lantern", "Stapler",
                  "Kite", "Colander", "Hammock", "Metronome", "Wrench", "Planter", "Fountain pen", "Yo-yo"]
-COUNTRIES = ["Chile", "Denmark", "Estonia", "Ghana", "Iceland", "Kenya", "Norway", "Peru", "Vietnam"]
+COUNTRIES = ["Chile", "Denmark", "Estonia", "Ghana", "Iceland", "Kenya", "Norway", "Peru", "Uruguay", "Vietnam"]
 REGIONS = ["North", "South", "East", "West", "Central"]
 
 FIRST_DAY = "2025-01-01"

@@ -325,10 +325,12 @@ def mask_phone_values(spark, root):
 
 
 def governance_annotations(spark, root):
-    """Publish the customer dimension and the sales summary with their tags, then read the tags back."""
+    """Publish the annotated dimension and reports with tags and comments, then read the tags back."""
     store = _store(spark)
-    refresh.refresh_customers(_read(spark, root, bronze.CUSTOMERS), store, rebuild=True)
-    _published(store, "gold", "sales_summary", gold.sales_summary(_sales_clean(spark, root), _products(spark, root)))
+    customers = refresh.refresh_customers(_read(spark, root, bronze.CUSTOMERS), store, rebuild=True)
+    sales = _sales_clean(spark, root)
+    _published(store, "gold", "sales_summary", gold.sales_summary(sales, _products(spark, root)))
+    _published(store, "gold", "customer_metrics", gold.customer_metrics(sales, customers))
     return governance.read_tags(spark, store, [("silver", "customers_clean"), ("gold", "sales_summary")])
 
 

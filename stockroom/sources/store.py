@@ -9,14 +9,17 @@ statement, so each rewrite carries them along.
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+PART = "_part"
 
-def _quote(text: str) -> str:
+
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -48,21 +51,69 @@ class TableStore:
         Returns the new state read straight from its folder with the known
         schema, which spares the next step a schema inference.
         """
-        path = f"{self.root}/{self.database(layer)}/{table}/{uuid.uuid4().hex}"
+        path = self._new_folder(layer, table)
         df.write.mode("errorifexists").parquet(path)
-        schema = df.schema
+        self._point(layer, table, path, comment, properties)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def publish_parts(self, layer: str, table: str, df: DataFrame, part: Column, touched: Iterable[int],
+                      whole: bool = False, comment: str | None = None,
+                      properties: Mapping[str, str] | None = None) -> DataFrame:
+        """Write ``df``, all rows of the ``touched`` parts, and keep the table's other parts where they are.
+
+        ``part`` gives the part that a row belongs to; with ``whole`` there are no
+        others. The name then stands for the newest folder of each part, so a small
+        change writes little and readers still see one whole state.
+        """
+        folders = {} if whole else self.parts(layer, table)
+        new = self._new_folder(layer, table)
+        if touched:
+            df.withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(new)
+            for number in touched:
+                folders[number] = f"{new.rsplit('/', 1)[1]}/{PART}={number}"
+        folders = {n: f for n, f in sorted(folders.items()) if self._exists(f"{new.rsplit('/', 1)[0]}/{f}")}
+        if not folders:
+            return self.publish(layer, table, df, comment, properties)
+        place = f"{new.rsplit('/', 1)[0]}/{{{','.join(folders.values())}}}"
+        self._point(layer, table, place, comment, properties)
+        return self.spark.read.schema(df.schema).parquet(place)
+
+    def _exists(self, path: str) -> bool:
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+    def parts(self, layer: str, table: str) -> dict[int, str]:
+        """The folder of each part of a table that :meth:`publish_parts` wrote last; else none."""
+        if not self.exists(layer, table):
+            return {}
+        described = {r["col_name"]: r["data_type"] for r in
+                     self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()}
+        return {int(number): folder for folder, number in
+                re.findall(rf"([0-9a-f]+/{PART}=(\d+))", described.get("View Text", ""))}
+
+    def read_parts(self, layer: str, table: str, numbers: list[int], schema: StructType) -> DataFrame:
+        """The rows of some parts; no other part is opened."""
+        folders = self.parts(layer, table)
+        paths = [f"{self.root}/{self.database(layer)}/{table}/{folders[n]}" for n in numbers if n in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _new_folder(self, layer: str, table: str) -> str:
+        return f"{self.root}/{self.database(layer)}/{table}/{uuid.uuid4().hex}"
+
+    def _point(self, layer: str, table: str, path: str, comment: str | None,
+               properties: Mapping[str, str] | None) -> None:
+        """Make the table's name stand for the files at ``path``, in one statement."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         clauses = []
         if comment:
-            clauses.append(f"COMMENT {_quote(comment)}")
+            clauses.append(f"COMMENT {quoted(comment)}")
         if properties:
-            props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in sorted(properties.items()))
+            props = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in sorted(properties.items()))
             clauses.append(f"TBLPROPERTIES ({props})")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(layer, table)} {' '.join(clauses)} "
             f"AS SELECT * FROM parquet.`{path}`")
         self.history.append((self.name(layer, table), path, dict(properties or {})))
-        return self.spark.read.schema(schema).parquet(path)
 
     def history_last(self, name: str) -> str | None:
         """The folder a qualified name resolves to after this store's last publish."""
@@ -81,9 +132,9 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
         clauses = []
         if comment:
-            clauses.append(f"COMMENT {_quote(comment)}")
+            clauses.append(f"COMMENT {quoted(comment)}")
         if properties:
-            props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in sorted(properties.items()))
+            props = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in sorted(properties.items()))
             clauses.append(f"TBLPROPERTIES ({props})")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} {' '.join(clauses)} AS {sql}")
         return self.read(layer, view)
@@ -98,11 +149,3 @@ class TableStore:
             if r["col_name"] == "Comment":
                 return r["data_type"]
         return None
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Columns taken by position and cast to a declared schema's names and types,
-    as an insert into a declared table does."""
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"{len(df.columns)} columns for a table of {len(schema.fields)}")
-    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])

@@ -84,17 +84,20 @@ def daily_revenue_stream(spark, landing: str, store: TableStore, checkpoint: str
 
 
 def _keep_current(spark, landing: str, checkpoint: str, schema, files_per_batch: int, refreshed) -> None:
-    """Store each batch's rows under its number, then refresh from all stored rows.
+    """Store each batch's rows under its number and refresh from them.
 
-    A batch that is repeated after a stop replaces its own rows. The refresh
-    tells late and partly landed loads by their row counts, so it matters
-    neither in which order loads arrive nor in how many files.
+    A batch of new loads is merged without reading the rows stored before; a
+    late or partly landed load, told by its time and row count, is replayed from
+    all of them. So it matters neither in which order loads arrive nor in how
+    many files. A batch that is repeated after a stop replaces its own rows.
     """
     history = checkpoint.rstrip("/") + "-history"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-        refreshed(spark.read.schema(batch.schema).parquet(f"{history}/batch=*"))
+        own = f"{history}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        stored = spark.read.schema(batch.schema)
+        refreshed(stored.parquet(f"{history}/batch=*"), stored.parquet(own))
 
     _run(read_arrivals(spark, landing, schema, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
 
@@ -103,7 +106,7 @@ def customers_cdc_stream(spark, landing: str, store: TableStore, checkpoint: str
                          files_per_batch: int = 1) -> DataFrame:
     """Keep the type 1 customer dimension current from arriving loads."""
     _keep_current(spark, landing, checkpoint, schema, files_per_batch,
-                  lambda raw: refresh.refresh_customers(raw, store))
+                  lambda raw, arrived: refresh.refresh_customers(raw, store, arrived=arrived))
     return store.read("silver", "customers_clean")
 
 
@@ -111,5 +114,5 @@ def products_scd2_stream(spark, landing: str, store: TableStore, checkpoint: str
                          files_per_batch: int = 1) -> DataFrame:
     """Keep the type 2 product dimension current from arriving snapshots."""
     _keep_current(spark, landing, checkpoint, schema, files_per_batch,
-                  lambda raw: refresh.refresh_products(raw, store))
+                  lambda raw, arrived: refresh.refresh_products(raw, store, arrived=arrived))
     return store.read("silver", "products_scd2")

@@ -118,3 +118,34 @@ def test_loads_in_a_repeated_hour_stay_apart(spark):
         assert {r.customer_id for r in refresh.refresh_customers(raw, store(spark)).collect()} == {1, 2}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_load_rewrites_only_the_parts_with_its_keys(spark):
+    columns = {"customers_raw": "customer_id", "products_raw": "product_id"}
+    for table, refreshed, whole in (("customers_raw", refresh.refresh_customers, silver.customers_dimension),
+                                    ("products_raw", refresh.refresh_products, silver.products_dimension)):
+        raw = read_table(spark, data_dir("sf0.001"), table)
+        name = {"customers_raw": "customers_clean", "products_raw": "products_scd2"}[table]
+        st = store(spark)
+        refreshed(raw, st, part_rows=10)
+        before = st.parts("silver", name)
+        assert len(before) >= 3
+        # One known key arrives again in a load of its own, made up for the test.
+        one = raw.where(F.col(columns[table]).isNotNull()).orderBy(columns[table]).limit(1)
+        late = one.withColumn("load_ts", F.lit("2027-01-01").cast("timestamp"))
+        both = raw.unionByName(late)
+        dim = refreshed(both, st, part_rows=10, arrived=late)
+        after = st.parts("silver", name)
+        assert before.keys() == after.keys() and sum(before[n] != after[n] for n in before) == 1
+        assert rows(dim) == rows(whole(both).select(*dim.columns)) == rows(st.read("silver", name))
+
+
+def test_new_loads_are_merged_without_the_history(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "products_raw")
+    cut = silver.load_time(silver.loads_in_order(raw)[4][0])
+    st = store(spark)
+    refresh.refresh_products(raw.where(F.col("load_ts") <= cut), st)
+    # A history that cannot be read shows that it is not.
+    broken = raw.withColumn("load_ts", F.raise_error(F.lit("history was read")).cast("timestamp"))
+    dim = refresh.refresh_products(broken, st, arrived=raw.where(F.col("load_ts") > cut))
+    assert rows(dim) == rows(silver.products_dimension(raw).select(*dim.columns))

@@ -3,14 +3,13 @@
 import uuid
 
 import pytest
-from pyspark.sql.types import StructType
 
 from stockroom import runs
 from stockroom.plans import refresh
 from stockroom.session import run_dir
 from stockroom.sources import bronze
 from stockroom.sources.csv_io import read_csv, write_csv
-from stockroom.sources.store import TableStore, conform
+from stockroom.sources.store import TableStore
 
 from tests.conftest import data_dir
 
@@ -28,6 +27,12 @@ def test_full_refresh_twice_and_gold_alone(spark):
     assert counts["customers_clean"] == runs.customers_dimension(spark, root).count()
     assert counts["sales_secure"] == counts["sales_clean"]
     assert store.properties("gold", "sales_summary")["data_classification"] == "internal"
+    # Tags and comments that were lost come back when the governance layer runs alone.
+    name = store.name("gold", "customer_metrics")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name.replace('customer_metrics', 'sales_summary')}")
+    assert store.comment("gold", "customer_metrics") is None
+    refresh.full_refresh(spark, tables, store, ts, layers=["governance"])
+    assert "Owner" in store.comment("gold", "customer_metrics")
 
 
 def test_create_only_keeps_first_clean_tables(spark):
@@ -51,12 +56,6 @@ def test_csv_round_trip_is_exact(spark, table):
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
-def test_conform_casts_by_position(spark):
-    df = spark.createDataFrame([("7", "1.005")], "a string, b string")
-    out = conform(df, StructType.fromDDL("product_id string, price decimal(10,2)"))
-    assert out.columns == ["product_id", "price"] and str(out.first().price) == "1.01"
-
-
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 

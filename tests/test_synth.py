@@ -105,3 +105,7 @@ def test_inject_key_collisions_and_orphans(spark):
     top = raw.agg(F.max("product_id")).first()[0]
     orphaned = synth.inject_orphan_keys(sales, "product_id", 50, top + 1, top + 50, seed=4)
     assert orphaned.where(F.col("product_id") > top).count() - sales.where(F.col("product_id") > top).count() == 50
+
+
+def test_value_lists_have_the_published_lengths():
+    assert len(set(synth.CATEGORIES)) == 8 and len(set(synth.COUNTRIES)) == 10
