@@ -1,12 +1,13 @@
 """Reproducible exact choices of rows, independent of partitioning.
 
-Rows are ordered by a seeded 64-bit hash of their content. Exact copies
-would hash alike, so each copy first gets an index within its group of
-copies; the copies are regenerated from counts in chunks spread over tasks,
-so even a group holding a large share of the table is not expanded by one
-task. The k-th smallest hash is found by refining a fixed-size histogram
-(65,536 buckets per 16 bits), so no step sorts the table or moves it to one
-place; the driver only sees histograms.
+Rows are ordered by a seeded 64-bit hash of their content. The k-th smallest
+hash is found by refining a fixed-size histogram (65,536 buckets per 16 bits),
+so no step sorts the table or moves it to one place; the driver only sees
+histograms. Exact copies hash alike and stand side by side in that order, so a
+choice can end amid one group of copies only, and only that group is shuffled
+to tell its copies apart. They are regenerated from counts in chunks spread over
+tasks, so even a group holding a large share of the table is not expanded by one
+task.
 """
 
 from __future__ import annotations
@@ -55,9 +56,10 @@ def _histogram(df: DataFrame, shift: int, prefix_shift: int | None, prefix: int
     return sorted((r["b"], r["n"]) for r in rows)
 
 
-def kth_order(df: DataFrame, k: int) -> tuple[int, int] | None:
-    """The ``(ORDER, TIE)`` pair of the k-th smallest row (1-based), or None
-    when k exceeds the row count. ``df`` carries both hash columns."""
+def kth_order(df: DataFrame, k: int) -> tuple[int, int, int] | None:
+    """The ``(ORDER, TIE)`` pair of the k-th smallest row (1-based) and how many
+    rows of that pair are among the k; None when k exceeds the row count.
+    ``df`` carries both hash columns."""
     remaining, prefix, prefix_shift = k, None, None
     for level in range(64 // BITS):
         shift = 64 - BITS * (level + 1)
@@ -74,35 +76,31 @@ def kth_order(df: DataFrame, k: int) -> tuple[int, int] | None:
         if n <= CHUNK:
             break
     inside = df.where(F.shiftright(F.col(ORDER), prefix_shift) == F.lit(prefix))
-    keys = sorted((r[ORDER], r[TIE]) for r in inside.select(ORDER, TIE).collect())
-    return keys[remaining - 1]
-
-
-def mark_first(df: DataFrame, k: int, flag: str = "_picked") -> DataFrame:
-    """Flag the ``k`` rows with the smallest ``(ORDER, TIE)``; all if fewer."""
-    if k <= 0:
-        return df.withColumn(flag, F.lit(False))
-    edge = kth_order(df, k)
-    if edge is None:
-        return df.withColumn(flag, F.lit(True))
-    o, t = edge
-    return df.withColumn(flag, (F.col(ORDER) < F.lit(o))
-                         | ((F.col(ORDER) == F.lit(o)) & (F.col(TIE) <= F.lit(t))))
+    for order, tie, n in sorted(tuple(r) for r in inside.groupBy(ORDER, TIE).count().collect()):
+        if remaining <= n:
+            return order, tie, remaining
+        remaining -= n
+    return None
 
 
 def pick_rows(df: DataFrame, k: int, seed: int, salt: str, key: Sequence[str] | None = None,
               flag: str = "_picked") -> DataFrame:
     """``df`` with a flag set on exactly ``min(k, rows)`` rows chosen by ``seed``.
 
-    ``key`` names columns that identify a row; without it, rows are told
-    apart by content and copy index (the result is the same multiset).
+    ``key`` names columns that order the rows instead of their whole content.
+    Each row is as likely to be picked as any other, but exact copies are picked
+    together. The table is read, not shuffled; only the copies of the last
+    picked row are.
     """
-    if key is None:
-        base = with_copy_index(df)
-        ordered = with_order(base, [*df.columns, COPY], seed, salt)
-    else:
-        ordered = with_order(df, list(key), seed, salt)
-    return mark_first(ordered, k, flag).drop(ORDER, TIE, COPY)
+    ordered = with_order(df, list(key or df.columns), seed, salt)
+    edge = kth_order(ordered, k) if k > 0 else None
+    if edge is None:
+        return df.withColumn(flag, F.lit(k > 0))
+    order, tie, taken = edge
+    last = (F.col(ORDER) == F.lit(order)) & (F.col(TIE) == F.lit(tie))
+    before = (F.col(ORDER) < F.lit(order)) | ((F.col(ORDER) == F.lit(order)) & (F.col(TIE) < F.lit(tie)))
+    told_apart = with_copy_index(ordered.where(last).drop(ORDER, TIE)).withColumn(flag, F.col(COPY) < taken)
+    return ordered.where(~last).withColumn(flag, before).drop(ORDER, TIE).unionByName(told_apart.drop(COPY))
 
 
 def dense_index(df: DataFrame, seed: int, salt: str, name: str = "_index") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window as W, functions as F
 
 from stockroom.functions import classify
 from stockroom.functions.money import as_money, money_sum, rounded, rounded_ratio
+from stockroom.operators.ranking import with_rank
 
 
 # --- shared aggregates ---------------------------------------------------
@@ -309,22 +310,23 @@ def category_sales_rank(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Rank of every open product in its category by units, unsold at 0."""
     rows = _open_with_totals(products, sales, "left").withColumn(
         "units", F.coalesce(F.col("q"), F.lit(0.0)))
-    rank = F.rank().over(W.partitionBy("category").orderBy(F.col("units").desc()))
-    return rows.select("product_id", "category", "units", rank.cast("int").alias("category_rank"))
+    return with_rank(rows.select("product_id", "category", "units"), "category", "units", "category_rank").select(
+        "product_id", "category", "units", F.col("category_rank").cast("int").alias("category_rank"))
 
 
 def product_percent_rank(products: DataFrame, sales: DataFrame) -> DataFrame:
     """Percent rank of open products' revenue in their category, with share."""
     rows = _open_with_totals(products, sales, "left").withColumn(
         "revenue", F.coalesce(F.col("r"), F.lit(0).cast("decimal(28,2)")))
-    cat = W.partitionBy("category")
-    total = F.sum("revenue").over(cat)
-    n = F.count(F.lit(1)).over(cat)
-    return rows.select(
-        "product_id", "category", rounded(F.col("revenue")).alias("revenue"),
-        F.percent_rank().over(cat.orderBy(F.col("revenue").desc())).alias("pct_rank"),
+    ranked = with_rank(rows.select("product_id", "category", "revenue"), "category", "revenue", "_rank", "pct_rank")
+    # One row per category.
+    sums = rows.groupBy(F.col("category").alias("_category")).agg(
+        F.sum("revenue").alias("total"), F.count(F.lit(1)).alias("n"))
+    total = F.col("total")
+    return ranked.join(sums, F.col("category").eqNullSafe(F.col("_category"))).select(
+        "product_id", "category", rounded(F.col("revenue")).alias("revenue"), "pct_rank",
         rounded(total).alias("category_revenue"),
-        rounded_ratio(total, n).alias("category_avg"),
+        rounded_ratio(total, F.col("n")).alias("category_avg"),
         F.when(total == 0, F.lit(None))
         .otherwise(F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"))
 
@@ -354,7 +356,6 @@ def product_analytics(sales: DataFrame, products: DataFrame, suppliers: DataFram
     product without one keeps a row with NULL supplier columns.
     """
     sold = _open_with_totals(products, sales, "inner")
-    rank = F.rank().over(W.partitionBy("category").orderBy(F.col("q").desc()))
     prices = (price_history(products).where(F.col("is_current"))
               .select("product_id", "previous_price", "current_price", "price_change"))
     sm = supplier_metrics(products, sales).where(F.col("supplier_id").isNotNull()).select(
@@ -362,7 +363,7 @@ def product_analytics(sales: DataFrame, products: DataFrame, suppliers: DataFram
         "revenue", rounded_ratio(F.col("revenue"), F.col("sold_products")).alias("mean_revenue"))
     names = suppliers.select(F.col("supplier_id").cast("string").alias("sm_supplier_id"),
                              "supplier_name")
-    return (sold.withColumn("category_rank", rank.cast("int"))
+    return (with_rank(sold, "category", "q", "category_rank").withColumn("category_rank", F.col("category_rank").cast("int"))
             .join(prices, "product_id", "left")
             .join(sm, sold["supplier_id"] == sm["sm_supplier_id"], "left")
             .join(names, "sm_supplier_id", "left")

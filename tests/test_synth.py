@@ -109,3 +109,12 @@ def test_inject_key_collisions_and_orphans(spark):
 
 def test_value_lists_have_the_published_lengths():
     assert len(set(synth.CATEGORIES)) == 8 and len(set(synth.COUNTRIES)) == 10
+
+
+def test_picks_are_exact_among_heavy_copies_and_leave_the_table_in_place(spark):
+    df = spark.range(3000).selectExpr("if(id < 2000, 0, id) a", "if(id % 2 = 0 and id > 2000, null, 'x') b")
+    for k in (0, 1, 7, 900, 2500, 3000, 4000):
+        picked = pick_rows(df, k, 5, "test")
+        assert picked.where("_picked").count() == min(k, 3000)
+        assert multiset(picked.drop("_picked")) == multiset(df)
+        assert multiset(picked) == multiset(pick_rows(df.repartition(5), k, 5, "test"))
