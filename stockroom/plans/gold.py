@@ -59,12 +59,24 @@ def sales_summary(sales: DataFrame, products: DataFrame, current_only: bool = Fa
     Sales are summed per (product, region, year) before the join.
     """
     dim = products.where(F.col("is_current")) if current_only else products
-    pre = (_string_key(sales)
-           .groupBy("product_id", "region", F.year("sale_date").alias("year"))
-           .agg(money_sum("sale_amount").alias("t")))
-    yearly = (pre.join(dim.select("product_id", "category"), "product_id")
-              .groupBy("region", "category", "year")
-              .agg(F.sum("t").alias("total")))
+    return summary_with_growth(summary_totals(yearly_product_sums(sales), dim))
+
+
+def yearly_product_sums(sales: DataFrame) -> DataFrame:
+    """Exact revenue ``t`` per product id (as a string), region and year; sums of parts of the sales add up."""
+    return (_string_key(sales)
+            .groupBy("product_id", "region", F.year("sale_date").alias("year"))
+            .agg(money_sum("sale_amount").alias("t")))
+
+
+def summary_totals(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Unrounded revenue ``total`` per region, category and year, each sum once per row of its product."""
+    return (sums.join(products.select("product_id", "category"), "product_id")
+            .groupBy("region", "category", "year")
+            .agg(F.sum("t").alias("total")))
+
+
+def summary_with_growth(yearly: DataFrame) -> DataFrame:
     yearly = yearly.withColumn("prior", F.lag("total").over(
         W.partitionBy("region", "category").orderBy(F.col("year").asc_nulls_first())))
     prior = F.col("prior")
@@ -251,6 +263,11 @@ def daily_kpis(sales: DataFrame, calendar: bool = False) -> DataFrame:
     By default the rolling frames count rows (days with sales), as the
     published report does; ``calendar`` uses true day ranges instead.
     """
+    return kpis_of_days(daily_revenue(sales), calendar)
+
+
+def kpis_of_days(daily: DataFrame, calendar: bool = False) -> DataFrame:
+    """The report of :func:`daily_kpis` from one exact sum ``s`` per day."""
     w = _by_day()
     if calendar:
         days = W.orderBy(F.unix_date("sale_date").asc_nulls_first())
@@ -258,7 +275,7 @@ def daily_kpis(sales: DataFrame, calendar: bool = False) -> DataFrame:
     else:
         w7, w30 = w.rowsBetween(-6, 0), w.rowsBetween(-29, 0)
     s = F.col("s")
-    return (daily_revenue(sales)
+    return (daily
             .select("sale_date",
                     rounded(s).alias("sale_amount"),
                     rounded(F.sum(s).over(w7)).alias("sale_amount_7d"),

@@ -25,6 +25,9 @@ PRODUCT_DIM_COLUMNS = ["product_id", *PRODUCT_TRACKED,
 # Within one customer load: latest signup first, then the other attributes.
 CUSTOMER_ORDER = [("signup_date", DESC), ("name", ASC), ("email", ASC), ("city", ASC),
                   ("state", ASC), ("phone", ASC)]
+# Of the rows of one sale id.
+SALE_ORDER = [("sale_date", DESC), ("load_ts", DESC)] + [
+    (c, ASC) for c in ("customer_id", "product_id", "quantity", "sale_amount", "region")]
 # Within one product load the survivor is the first by its attributes.
 PRODUCT_ORDER = [(c, ASC) for c in PRODUCT_TRACKED]
 
@@ -57,10 +60,8 @@ def dedup_sales(raw: DataFrame, run_ts) -> DataFrame:
     The survivor has the latest sale date, then the latest load, then the
     smallest remaining values; re-sent and corrected copies collapse.
     """
-    order = [("sale_date", DESC), ("load_ts", DESC)] + [
-        (c, ASC) for c in ("customer_id", "product_id", "quantity", "sale_amount", "region")]
     kept = raw.where(F.col("quantity").isNotNull()).select(*SALES_COLUMNS, "load_ts")
-    return (top_one_per_key(kept, ["sale_id"], order)
+    return (top_one_per_key(kept, ["sale_id"], SALE_ORDER)
             .select(*SALES_COLUMNS, _ts(run_ts).alias("updated_at")))
 
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.plans import bronze as bronze_checks
-from stockroom.plans import analysis, gold, governance, refresh, silver, synth
+from stockroom.plans import analysis, gold, governance, incremental, refresh, silver, synth
 from stockroom.plans.ingest import FEEDS, LandingLoader
 from stockroom.session import run_dir
 from stockroom.sources import bronze
@@ -289,6 +289,45 @@ def product_companions(spark, root):
     return analysis.product_companions(_sales_clean(spark, root))
 
 
+def customer_change_log(spark, root):
+    """Every change that a customer load made to a known customer, with old and new value."""
+    return analysis.customer_changes(_read(spark, root, bronze.CUSTOMERS))
+
+
+def revenue_as_known(spark, root):
+    """Each month's revenue as it was known at every month end since."""
+    return analysis.revenue_as_known(_read(spark, root, bronze.SALES))
+
+
+# --- reports kept up to date batch by batch ---------------------------------
+
+def _landing_months(df):
+    month = F.trunc(silver.utc_date("load_ts"), "month")
+    return df.withColumn("landing_month", month)
+
+
+def refresh_reports_incrementally(spark, root):
+    """The sales summary and daily KPIs after each month's landed files; rows and revenue of both."""
+    sales = _landing_months(_read(spark, root, bronze.SALES))
+    products = _landing_months(_read(spark, root, bronze.PRODUCTS))
+    store = _store(spark)
+    months = sales.select("landing_month").union(products.select("landing_month")).distinct().orderBy("landing_month").collect()
+    rows = []
+    for (month,) in months:
+        sums = incremental.take_in_sales(store, silver.clean_sales(sales.where(F.col("landing_month") == month), None),
+                                         month.year * 100 + month.month)
+        dimension = refresh.refresh_products(products.where(F.col("landing_month") <= month), store,
+                                             arrived=products.where(F.col("landing_month") == month))
+        rows.append((month, *incremental.publish_reports(store, sums, dimension)))
+    return spark.createDataFrame(rows, "landing_month date, summary_rows bigint, summary_revenue double, "
+                                       "kpi_rows bigint, kpi_revenue double")
+
+
+def orders_and_buyers_by_period(spark, root):
+    """Exact distinct orders and buyers per day, month, year and overall, by region and in total."""
+    return incremental.orders_and_buyers(incremental.take_in_orders(_store(spark), _sales_clean(spark, root), 1))
+
+
 # --- governance -----------------------------------------------------------
 
 def sales_secure_view(spark, root):
