@@ -8,12 +8,13 @@ session's shared folder (``spark.checkpoint.dir``) into a fresh store.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.plans import bronze as bronze_checks
-from stockroom.plans import analysis, gold, governance, incremental, refresh, silver, synth
+from stockroom.plans import analysis, forecast, gold, governance, incremental, refresh, silver, synth
 from stockroom.plans.ingest import FEEDS, LandingLoader
 from stockroom.session import run_dir
 from stockroom.sources import bronze
@@ -289,6 +290,12 @@ def product_companions(spark, root):
     return analysis.product_companions(_sales_clean(spark, root))
 
 
+def product_demand_forecast(spark, root, month=None):
+    """Units of each product expected in a month, by default the one before that of the latest sale."""
+    sales = _sales_clean(spark, root)
+    return forecast.product_demand(sales, month or forecast.month_before_latest(sales) or datetime.date(1970, 1, 1))
+
+
 def customer_change_log(spark, root):
     """Every change that a customer load made to a known customer, with old and new value."""
     return analysis.customer_changes(_read(spark, root, bronze.CUSTOMERS))
