@@ -6,37 +6,72 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import utf8_rows
 
 UNDETERMINED = "und"
-LEAD = b"\n\n"
+DEPTH = 4
+PIECE = 1000
 CHUNK = 1 << 18
 
 
+def _grams(text: bytes) -> np.ndarray:
+    """At each byte, that byte and the ``DEPTH`` before it as one number; newlines stand before the text."""
+    at = np.frombuffer(b"\n" * DEPTH + text, np.uint8).astype(np.int64)
+    return sum(at[DEPTH - back:len(at) - back] << 8 * back for back in range(DEPTH + 1))
+
+
+def _last(grams: np.ndarray, size: int) -> np.ndarray:
+    return grams & ((1 << 8 * size) - 1)
+
+
+def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted number in the sorted ``known`` ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
+
+
 @dataclass(frozen=True)
-class ByteModels:
-    """Frozen context trees of several languages, as one table of code lengths.
+class Order:
+    """What all languages' trees know of contexts of one length.
 
-    symbol: class of each byte; bytes never seen in training share class 0.
-    bits: row ``(c1 * K + c2) * K + c3`` holds, per language, the bits that
-    coding class c3 after c1 and c2 takes.
+    grams: each context with a byte that followed it in some language, sorted.
+    bits: per gram and language, the bits that coding the byte takes.
+    contexts, escapes: per context, the bits that it takes each language to
+    say that none of the bytes known after it follows.
     """
 
-    languages: list[str]
-    symbol: np.ndarray
+    grams: np.ndarray
     bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+@dataclass(frozen=True)
+class ByteModels:
+    """Frozen context trees of several languages, an :class:`Order` per context length, shortest first."""
+
+    languages: list[str]
+    orders: list[Order]
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language's model needs for the whole text."""
         total = np.zeros(len(self.languages))
-        size = int(self.symbol.max()) + 1
-        text = LEAD + text
-        for start in range(2, len(text), CHUNK):
-            c = self.symbol[np.frombuffer(text[start - 2:start + CHUNK], np.uint8)]
-            total += self.bits.take((c[:-2] * size + c[1:-1]) * size + c[2:], axis=0).sum(axis=0, dtype=float)
+        for start in range(0, len(text), CHUNK):
+            before = min(start, DEPTH)
+            left = _grams(text[start - before:start + CHUNK])[before:]
+            for length in range(DEPTH, -1, -1):
+                order = self.orders[length]
+                at, known = _find(order.grams, _last(left, length + 1))
+                total += order.bits.take(at[known], axis=0).sum(axis=0, dtype=float)
+                left = left[~known]
+                if not len(left):
+                    break
+                at, known = _find(order.contexts, _last(left >> 8, length))
+                total += order.escapes.take(at[known], axis=0).sum(axis=0, dtype=float)
+            total += 8.0 * len(left)
         return total
 
     def predict(self, text: bytes) -> tuple[str, float]:
@@ -46,58 +81,56 @@ class ByteModels:
         return self.languages[best], float(1 / np.exp2(np.clip(bits[best] - bits, -1000, 0)).sum())
 
 
-def _probabilities(classes: list[np.ndarray], size: int) -> np.ndarray:
-    """P(c3 | c1, c2): seen symbols by count; an escape passes the rest to the shorter context.
+def fit_models(texts: dict[str, list[bytes]]) -> ByteModels:
+    """Context trees of up to ``DEPTH`` bytes from each language's texts.
 
-    A context with n symbols of d kinds gives each seen one count / (n + d)
-    and escapes with d / (n + d). The empty context escapes to all 256 bytes.
+    A context with n followers of d kinds gives each known one count / (n + d)
+    and escapes with d / (n + d) to the context one byte shorter. The empty
+    context escapes to all 256 bytes. Only what some language has seen is stored.
     """
-    prob = np.full(size, 1 / 256)
-    for order in range(3):
-        at = sum(np.bincount(sum(c[2 - back:len(c) - back] * size ** back for back in range(order + 1)),
-                             minlength=size ** (order + 1)) for c in classes)
-        seen = at.reshape((size,) * (order + 1))
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        total = seen.sum(axis=-1, keepdims=True) + kinds
-        coded = np.where(seen > 0, seen, kinds * prob) / np.maximum(total, 1)
-        prob = np.where(total > 0, coded, prob)
-    return prob
-
-
-def fit_models(texts: dict[str, list[bytes]]) -> ByteModels:
-    """Context trees of order two from each language's texts."""
-    seen = np.zeros(256, bool)
-    seen[list(LEAD)] = True
-    for own in texts.values():
-        for text in own:
-            seen[np.unique(np.frombuffer(text, np.uint8))] = True
-    symbol = np.where(seen, np.cumsum(seen), 0)
-    size = int(symbol.max()) + 1
     languages = sorted(texts)
-    bits = np.empty((size ** 3, len(languages)), np.float32)
-    for i, language in enumerate(languages):
-        classes = [symbol[np.frombuffer(LEAD + text, np.uint8)] for text in texts[language]]
-        bits[:, i] = -np.log2(_probabilities(classes, size)).ravel()
-    return ByteModels(languages, symbol, bits)
-
-
-def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> ByteModels:
+    seen = [np.concatenate([_grams(text) for text in texts[language]]) for language in languages]
+    orders: list[Order] = []
+    for length in range(DEPTH + 1 if languages else 0):
+        of_language = [np.unique(_last(grams, length + 1), return_counts=True) for grams in seen]
+        grams = np.unique(np.concatenate([own for own, _ in of_language]))
+        counts = np.zeros((len(grams), len(languages)))
+        for i, (own, times) in enumerate(of_language):
+            counts[np.searchsorted(grams, own), i] = times
+        contexts, first, context = np.unique(grams >> 8, return_index=True, return_inverse=True)
+        kinds = np.add.reduceat(counts > 0, first, axis=0, dtype=float)
+        total = np.add.reduceat(counts, first, axis=0) + kinds
+        escape = np.where(total > 0, kinds / np.maximum(total, 1), 1.0)
+        shorter = 8.0 if not orders else orders[-1].bits[np.searchsorted(orders[-1].grams, _last(grams, length))]
+        bits = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / np.maximum(total, 1)[context]),
+                        shorter - np.log2(escape)[context])
+        orders.append(Order(grams, bits.astype(np.float32), contexts, -np.log2(escape).astype(np.float32)))
+    return ByteModels(languages, orders)
+
+
+def learn_languages(docs: DataFrame, characters: int = 400_000, in_all: int = 8_000_000) -> ByteModels:
     """Models from ``text`` and non-null ``lang`` of ``docs``.
 
-    At most ``per_language`` different whole texts of up to ``longest`` characters each
-    are taken per language, in order of a hash of the text. They and the table
-    of code lengths (about 8 MB a language) are all that the driver holds.
+    Each language is learned from about ``characters`` characters, fewer if all
+    languages together would pass ``in_all``; this bounds what the driver holds.
+    Texts are cut into pieces of 1,000 characters, chosen by a hash of the piece:
+    a long text gives more pieces, and copies of a piece count once.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-                        & (F.length("text") <= longest)).select("lang", F.xxhash64("text").alias("at")).distinct()
-    order = Window.partitionBy("lang").orderBy("at")
-    chosen = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    hashes = F.broadcast(chosen.select("lang", "at"))
-    sample = docs.where(F.length("text") <= longest).select("lang", "text", F.xxhash64("text").alias("at")).join(
-        hashes, ["lang", "at"], "left_semi").select("lang", "text").distinct()
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    sizes = usable.groupBy("lang", F.xxhash64("text").alias("at")).agg(F.max(F.length("text")).alias("size")).groupBy(
+        "lang").agg(F.sum("size").alias("size")).collect()
+    if not sizes:
+        return fit_models({})
+    wanted = min(characters, in_all / len(sizes))
+    shares = docs.sparkSession.createDataFrame(
+        [(row.lang, min(1.0, wanted / row.size)) for row in sizes], "lang string, share double")
+    place = F.pmod(F.xxhash64("piece"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = usable.join(shares, "lang").select(
+        "lang", "share", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")
+    ).where(place < F.col("share")).select("lang", "piece").distinct()
     texts: dict[str, list[bytes]] = {}
     for row in sample.collect():
-        texts.setdefault(row.lang, []).append(row.text.encode())
+        texts.setdefault(row.lang, []).append(row.piece.encode())
     return fit_models({lang: sorted(own) for lang, own in texts.items()})
 
 
