@@ -24,7 +24,7 @@ def _applied(store: TableStore, table: str) -> dict[int, int]:
     return {r.load: r.rows for r in store.read(SILVER, name).collect()} if store.exists(SILVER, name) else {}
 
 
-def _part_of(key: str, parts: int) -> Column:
+def part_of(key: str, parts: int) -> Column:
     """The part of a dimension that holds a key, whatever the key's type."""
     return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(parts)).cast("int")
 
@@ -63,14 +63,14 @@ def _refresh(raw: DataFrame, store: TableStore, table: str, key: str, whole, by_
         marks = governance.annotation_properties(table) | {PARTS: str(parts)}
         if load is not None:
             marks[LAST_LOAD] = str(load)
-        return store.publish_parts(SILVER, table, governance.with_column_tags(df, table), _part_of(key, parts),
+        return store.publish_parts(SILVER, table, governance.with_column_tags(df, table), part_of(key, parts),
                                    range(parts) if touched is None else touched, whole=touched is None,
                                    comment=governance.COMMENTS.get(table), properties=marks)
 
     def parts_with(keys: DataFrame) -> list[int]:
         if parts == 1:
             return [0]
-        return [r[0] for r in keys.where(F.col(key).isNotNull()).select(_part_of(key, parts)).distinct().collect()]
+        return [r[0] for r in keys.where(F.col(key).isNotNull()).select(part_of(key, parts)).distinct().collect()]
 
     if rebuild or not loads and not known:
         parts = wanted
@@ -173,6 +173,19 @@ GOLD_OBJECTS = ["sales_summary", "customer_metrics", "customer_last_purchase", "
 LAYERS = (SILVER, GOLD, "governance")
 
 
+def customer_reports(sales: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The gold reports and views that hold rows of the customer dimension."""
+    return {"customer_metrics": gold.customer_metrics(sales, customers),
+            "customer_last_purchase": gold.customer_last_purchase(customers, sales),
+            "customers_masked": governance.customers_masked(customers, ())}
+
+
+def publish_reports(store: TableStore, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each report as a gold table with its comment and tags."""
+    return {name: store.publish(GOLD, name, df, comment=governance.COMMENTS.get(name),
+                                properties=governance.annotation_properties(name)) for name, df in reports.items()}
+
+
 def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: TableStore,
                  run_ts, layers: Iterable[str] = LAYERS, create_only: bool = False) -> DataFrame:
     """Silver, then gold, then governance; each layer can also run alone.
@@ -200,18 +213,12 @@ def full_refresh(spark: SparkSession, bronze: dict[str, DataFrame], store: Table
         customers = store.read(SILVER, "customers_clean")
         products = store.read(SILVER, "products_scd2")
         suppliers = store.read(SILVER, "suppliers_clean")
-        reports = {
+        reports = customer_reports(sales, customers) | {
             "sales_summary": gold.sales_summary(sales, products),
-            "customer_metrics": gold.customer_metrics(sales, customers),
-            "customer_last_purchase": gold.customer_last_purchase(customers, sales),
             "daily_kpis": gold.daily_kpis(sales),
             "product_analytics": gold.product_analytics(sales, products, suppliers),
-            "customers_masked": governance.customers_masked(customers, ()),
         }
-        for name, df in reports.items():
-            written.append((GOLD, name, store.publish(
-                GOLD, name, df, comment=governance.COMMENTS.get(name),
-                properties=governance.annotation_properties(name))))
+        written += [(GOLD, name, df) for name, df in publish_reports(store, reports).items()]
         # The secure sales view stays a live projection of the silver table.
         written.append((GOLD, "sales_secure", store.publish_sql(
             GOLD, "sales_secure", governance.sales_secure_sql(store.name(SILVER, "sales_clean")))))

@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stockroom.plans import bronze as bronze_checks
-from stockroom.plans import analysis, forecast, gold, governance, incremental, refresh, silver, synth
+from stockroom.plans import analysis, compare, forecast, gold, governance, incremental, refresh, retention, silver, synth
 from stockroom.plans.ingest import FEEDS, LandingLoader
 from stockroom.session import run_dir
 from stockroom.sources import bronze
-from stockroom.sources.csv_io import read_csv, write_csv
+from stockroom.sources.csv_io import read_csv, write_csv, write_csv_per_value
 from stockroom.sources.landing import inferred_types
 from stockroom.sources.store import TableStore
 
@@ -269,6 +269,14 @@ def sales_fact_as_sold(spark, root):
     return analysis.sales_as_sold(dedup_sales_by_id(spark, root), _products(spark, root), _customers(spark, root))
 
 
+def supplier_monthly_statements(spark, root):
+    """What was sold of each supplier's products per month, written as a CSV folder per supplier."""
+    statements = analysis.supplier_statements(sales_fact_as_sold(spark, root), _read(spark, root, bronze.SUPPLIERS))
+    path = run_dir(spark, "supplier-statements")
+    write_csv_per_value(statements, path, "supplier_id")
+    return read_csv(spark, f"{path}/*", statements.schema)
+
+
 def customer_cohort_repeat_rate(spark, root):
     """Per signup month, buyers who bought again within 30, 90 and 180 days."""
     return analysis.cohort_repeat_rates(_customers(spark, root), dedup_sales_by_id(spark, root))
@@ -387,6 +395,25 @@ def full_refresh_run(spark, root, env="", layers=refresh.LAYERS, run_ts=None):
     return refresh.full_refresh(spark, tables, _store(spark, env or "dev"), run_ts, layers)
 
 
+def erase_inactive_customers(spark, root, as_of=None, days=180):
+    """The customer feed after names, emails and phones of long inactive customers left every layer."""
+    store = _store(spark)
+    _published(store, "silver", "sales_clean", _sales_clean(spark, root))
+    retention.store_customers(store, _read(spark, root, bronze.CUSTOMERS))
+    return retention.erase_inactive(store, as_of, days)
+
+
+def compare_environments(spark, root):
+    """Rows that differ per table and report between all loads and all but the newest of each feed."""
+    tables = _bronze_tables(spark, root)
+    before = {name: df.where(F.col("load_ts").isNull() | (F.col("load_ts") < F.lit(bronze.latest_load_ts(df))))
+              for name, df in tables.items()}
+    stores = [_store(spark), _store(spark)]
+    for store, feeds in zip(stores, (tables, before)):
+        refresh.full_refresh(spark, feeds, store, bronze.latest_load_ts(tables[bronze.SALES]))
+    return compare.compare_environments(*stores)
+
+
 # --- bronze ---------------------------------------------------------------
 
 def _bronze_tables(spark, root):

@@ -13,9 +13,11 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from stockroom.session import remove_dir
+
 PART = "_part"
 
 
@@ -31,6 +33,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.env = env or "dev"
         self.history: list[tuple[str, str, dict[str, str]]] = []
+        self.written: list[tuple[str, str, str]] = []
 
     def database(self, layer: str) -> str:
         return f"{self.env}_{layer}"
@@ -53,24 +56,28 @@ class TableStore:
         """
         path = self._new_folder(layer, table)
         df.write.mode("errorifexists").parquet(path)
+        self.written.append((layer, table, path))
         self._point(layer, table, path, comment, properties)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_parts(self, layer: str, table: str, df: DataFrame, part: Column, touched: Iterable[int],
                       whole: bool = False, comment: str | None = None,
-                      properties: Mapping[str, str] | None = None) -> DataFrame:
+                      properties: Mapping[str, str] | None = None, tasks: int = 1) -> DataFrame:
         """Write ``df``, all rows of the ``touched`` parts, and keep the table's other parts where they are.
 
         ``part`` gives the part that a row belongs to; with ``whole`` there are no
         others. The name then stands for the newest folder of each part, so a small
-        change writes little and readers still see one whole state.
+        change writes little and readers still see one whole state. Up to ``tasks``
+        tasks write a part, for tables in which one key may have many rows.
         """
         folders = {} if whole else self.parts(layer, table)
         new = self._new_folder(layer, table)
         if touched:
-            df.withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(new)
+            dealt = [F.spark_partition_id() % tasks] if tasks > 1 else []
+            df.withColumn(PART, part).repartition(PART, *dealt).write.partitionBy(PART).parquet(new)
             for number in touched:
                 folders[number] = f"{new.rsplit('/', 1)[1]}/{PART}={number}"
+                self.written.append((layer, table, f"{new}/{PART}={number}"))
         folders = {n: f for n, f in sorted(folders.items()) if self._exists(f"{new.rsplit('/', 1)[0]}/{f}")}
         if not folders:
             return self.publish(layer, table, df, comment, properties)
@@ -84,12 +91,29 @@ class TableStore:
 
     def parts(self, layer: str, table: str) -> dict[int, str]:
         """The folder of each part of a table that :meth:`publish_parts` wrote last; else none."""
+        return {int(number): folder for folder, number in
+                re.findall(rf"([0-9a-f]+/{PART}=(\d+))", self._view_text(layer, table))}
+
+    def _view_text(self, layer: str, table: str) -> str:
         if not self.exists(layer, table):
-            return {}
+            return ""
         described = {r["col_name"]: r["data_type"] for r in
                      self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}").collect()}
-        return {int(number): folder for folder, number in
-                re.findall(rf"([0-9a-f]+/{PART}=(\d+))", described.get("View Text", ""))}
+        return described.get("View Text", "")
+
+    def drop_old_states(self) -> None:
+        """Delete what this object has written and the tables no longer use.
+
+        A DataFrame that was read from an older state cannot be used afterwards.
+        Folders written by others, such as earlier runs, stay.
+        """
+        used = {(layer, table): re.findall(rf"[0-9a-f]{{32}}(?:/{PART}=\d+)?", self._view_text(layer, table))
+                for layer, table in {written[:2] for written in self.written}}
+        old = [(layer, table, path) for layer, table, path in self.written
+               if path.removeprefix(f"{self.root}/{self.database(layer)}/{table}/") not in used[layer, table]]
+        for state in old:
+            remove_dir(self.spark, state[2])
+            self.written.remove(state)
 
     def read_parts(self, layer: str, table: str, numbers: list[int], schema: StructType) -> DataFrame:
         """The rows of some parts; no other part is opened."""
