@@ -122,11 +122,10 @@ def learn_languages(docs: DataFrame, characters: int = 400_000, in_all: int = 8_
     if not sizes:
         return fit_models({})
     wanted = min(characters, in_all / len(sizes))
-    shares = docs.sparkSession.createDataFrame(
-        [(row.lang, min(1.0, wanted / row.size)) for row in sizes], "lang string, share double")
+    share = F.create_map(*[F.lit(value) for row in sizes for value in (row.lang, min(1.0, wanted / row.size))])
     place = F.pmod(F.xxhash64("piece"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = usable.join(shares, "lang").select(
-        "lang", "share", F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")
+    sample = usable.select(
+        "lang", share[F.col("lang")].alias("share"), F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")
     ).where(place < F.col("share")).select("lang", "piece").distinct()
     texts: dict[str, list[bytes]] = {}
     for row in sample.collect():
