@@ -10,6 +10,7 @@ from stockroom.llm.tables import settle
 OPEN, CLOSE = "<turn ", "\n</turn>\n"
 CONTROL = r"(\\*</?turn)"
 GUARDED = r"\\(\\*</?turn)"
+BLOCK_BITS = 14
 
 
 def escaped(text: Column) -> Column:
@@ -52,37 +53,35 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def _doubled(jumps: DataFrame) -> list[DataFrame]:
     """Jumps over 1, 2, 4, 8 ... replies; the last are none, unless replies run in a circle.
 
-    ``least`` is the smallest id that a jump starts from or passes.
+    ``least`` is the smallest id that a jump starts from or passes, ``gained``
+    the score of the messages that it passes or ends at.
     """
     longest = jumps.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     found = [jumps]
     while 2 ** (len(found) - 1) <= longest and not jumps.isEmpty():
         second = jumps.select(F.col("conv_id").alias("conv"), F.col("from").alias("via"),
-                              F.col("to").alias("end"), F.col("least").alias("later"))
+                              F.col("to").alias("end"), F.col("least").alias("later"), F.col("gained").alias("more"))
         jumps = settle(jumps.join(second, (F.col("conv_id") == F.col("conv")) & (F.col("to") == F.col("via")))
-                       .select("conv_id", "from", F.col("end").alias("to"), F.least("least", "later").alias("least")),
-                       "reply-jumps")
+                       .select("conv_id", "from", F.col("end").alias("to"), F.least("least", "later").alias("least"),
+                               (F.col("gained") + F.col("more")).alias("gained")), "reply-jumps")
         found.append(jumps)
     return found
 
 
-def branches(messages: DataFrame) -> DataFrame:
-    """``(conv_id, leaf, message_id, back)``: the messages from each leaf back to its root.
+def _reply_jumps(messages: DataFrame) -> list[DataFrame]:
+    """Jumps from each message 1, 2, 4, 8 ... replies back, as far as its tree reaches.
 
-    Self-joins double the reach each time: first the parent, then up to 3, 7,
-    15 ... replies back, so a thread of n replies takes log2(n) rounds. Only
-    ids are joined, and each round's jumps are written before the next.
-    A reply to a missing message or to itself starts a tree. So does the
-    message with the smallest id where replies run in a circle. Messages with
-    a null ``conv_id`` form one conversation.
+    Self-joins double the reach each time, so a thread of n replies takes
+    log2(n) rounds of at most one row per message. Only ids and scores are
+    joined, and each round's jumps are written before the next. A reply to a
+    missing message or to itself starts a tree. So does the message with the
+    smallest id where replies run in a circle.
     """
-    messages = _keyed(messages)
-    keys = messages.select("conv_id", "message_id")
     links = messages.where("parent_id != message_id").select("conv_id", "message_id", "parent_id")
-    jumps = settle(links.join(keys.withColumnRenamed("message_id", "parent_id"),
-                              ["conv_id", "parent_id"], "left_semi")
-                   .select("conv_id", F.col("message_id").alias("from"), F.col("parent_id").alias("to"),
-                           F.col("message_id").alias("least")), "reply-jumps")
+    parents = messages.select("conv_id", F.col("message_id").alias("parent_id"), F.col("score").alias("gained"))
+    jumps = settle(links.join(parents, ["conv_id", "parent_id"]).select(
+        "conv_id", F.col("message_id").alias("from"), F.col("parent_id").alias("to"),
+        F.col("message_id").alias("least"), "gained"), "reply-jumps")
     doubled = _doubled(jumps)
     endless = doubled[-1]
     if not endless.isEmpty():
@@ -92,15 +91,35 @@ def branches(messages: DataFrame) -> DataFrame:
         jumps = settle(jumps.join(roots.select("conv_id", "from"), ["conv_id", "from"], "left_anti")
                        .select(jumps.columns), "reply-jumps")
         doubled = _doubled(jumps)
-    parents = jumps.select("conv_id", F.col("to").alias("message_id")).distinct()
-    reach = keys.join(parents, ["conv_id", "message_id"], "left_anti").select(
-        "conv_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("back"))
-    for k, jumps in enumerate(doubled[:-1]):
+    return doubled[:-1] or doubled
+
+
+def _leaves(messages: DataFrame, doubled: list[DataFrame]) -> DataFrame:
+    """``(conv_id, leaf, score)``: messages without a reply, with the score of their whole branch.
+
+    The longest jumps come first: each is taken once where it fits, and
+    together they reach the root. Branches are not listed for this.
+    """
+    parents = doubled[0].select("conv_id", F.col("to").alias("message_id")).distinct()
+    leaves = messages.join(parents, ["conv_id", "message_id"], "left_anti").select(
+        "conv_id", F.col("message_id").alias("leaf"), F.col("message_id").alias("at"), "score")
+    for jumps in reversed(doubled):
+        leaves = leaves.join(jumps.select("conv_id", F.col("from").alias("at"), "to", "gained"),
+                             ["conv_id", "at"], "left").select(
+            "conv_id", "leaf", F.coalesce("to", "at").alias("at"),
+            (F.col("score") + F.coalesce("gained", F.lit(0.0))).alias("score"))
+    return leaves.drop("at")
+
+
+def _branches(leaves: DataFrame, doubled: list[DataFrame]) -> DataFrame:
+    """``(conv_id, leaf, message_id, back)``: the messages from each of ``leaves`` back to its root."""
+    reach = leaves.select("conv_id", "leaf", F.col("leaf").alias("message_id"), F.lit(0).cast("long").alias("back"))
+    for k, jumps in enumerate(doubled):
         further = reach.join(jumps, (reach.conv_id == jumps.conv_id) & (reach.message_id == jumps["from"])
                              ).select(reach.conv_id, "leaf", F.col("to").alias("message_id"),
                                       (F.col("back") + 2 ** k).alias("back"))
         reach = settle(reach.unionByName(further), "reply-branches")
-    return reach.withColumn("conv_id", F.col("conv_id.conv_id"))
+    return reach
 
 
 def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -110,38 +129,35 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     with one row per message. Branches rank by the sum of their messages'
     scores, ties by the smaller leaf id; ``best`` of them stay per
     conversation, None keeps all. Null text or role counts as empty, a null
-    score as 0. Messages with a null ``conv_id`` form one conversation.
+    score as 0. Messages with a null ``conv_id`` form one conversation. An
+    empty table gives no rows.
 
     Returns ``conv_id, leaf, rank, score, formatted, loss``. ``loss`` lists
     ``(start, length)`` in characters of each assistant text inside
     ``formatted``. A turn reads ``<turn ROLE>``, newline, text, newline,
     ``</turn>``, newline.
     """
-    paths, messages = _keyed(branches(messages)), _keyed(messages)
-    bodies = messages.select(
-        "conv_id", "message_id", F.coalesce("score", F.lit(0.0)).alias("score"),
-        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    scores = paths.join(bodies.select("conv_id", "message_id", "score"), ["conv_id", "message_id"]).groupBy(
-        "conv_id", "leaf").agg(F.sum("score").alias("score"))
-    ranked = scores.withColumn("rank", F.row_number().over(
+    messages = settle(_keyed(messages).select(
+        "conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"),
+        F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")), "messages")
+    doubled = _reply_jumps(messages)
+    ranked = _leaves(messages, doubled).withColumn("rank", F.row_number().over(
         Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf")))
     chosen = settle(ranked.where(F.col("rank") <= best) if best else ranked, "chosen-branches")
     head = F.concat(F.lit(OPEN), _role_mark(F.col("role")), F.lit(">\n"))
-    turns = bodies.select("conv_id", "message_id", head.alias("head"), escaped(F.col("text")).alias("body"),
-                          (F.col("role") == "assistant").alias("learned"))
-    threads = paths.join(chosen, ["conv_id", "leaf"]).join(turns, ["conv_id", "message_id"]).groupBy(
-        "conv_id", "leaf", "rank", "score").agg(F.sort_array(F.collect_list(F.struct(
-            (-F.col("back")).alias("at"), "head", "body", "learned"))).alias("turns"))
-    marked = F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(CLOSE)))
-    spans = F.aggregate("turns", F.struct(
-        F.lit(0).alias("end"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda done, t: F.struct(
-            (done.end + F.length(t.head) + F.length(t.body) + len(CLOSE)).alias("end"),
-            F.when(t.learned, F.concat(done.spans, F.array(F.struct(
-                (done.end + F.length(t.head)).alias("start"), F.length(t.body).alias("length")))))
-            .otherwise(done.spans).alias("spans")), lambda done: done.spans)
-    return threads.select("conv_id.conv_id", "leaf", "rank", "score", F.array_join(marked, "").alias("formatted"),
-                          spans.alias("loss"))
+    turns = messages.select("conv_id", "message_id", head.alias("head"), escaped(F.col("text")).alias("body"),
+                            (F.col("role") == "assistant").alias("learned")).select(
+        "conv_id", "message_id", F.concat("head", "body", F.lit(CLOSE)).alias("turn"), "learned",
+        F.length("head").alias("skipped"), F.length("body").alias("length"))
+    so_far = Window.partitionBy("conv_id", "leaf").orderBy(F.desc("back"))
+    placed = _branches(chosen, doubled).join(turns, ["conv_id", "message_id"]).withColumn(
+        "start", (F.sum(F.length("turn")).over(so_far) - F.length("turn") + F.col("skipped")).cast("int"))
+    threads = placed.groupBy("conv_id", "leaf").agg(
+        F.sort_array(F.collect_list(F.struct("start", "turn"))).alias("turns"),
+        F.sort_array(F.collect_list(F.when(F.col("learned"), F.struct("start", "length")))).alias("loss"))
+    return threads.join(chosen, ["conv_id", "leaf"]).select(
+        "conv_id.conv_id", "leaf", "rank", "score",
+        F.array_join(F.transform("turns", lambda t: t.turn), "").alias("formatted"), "loss")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -153,5 +169,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, loss: Column) -> Column:
-    """All text under the loss mask, escapes undone, with nothing between."""
-    return F.array_join(F.transform(loss, lambda s: unescaped(formatted.substr(s.start + 1, s.length))), "")
+    """All text under the loss mask, escapes undone, with nothing between.
+
+    Finding a character means counting from the start of a text, so the text
+    is first cut into blocks, and each span is looked up in its own blocks.
+    """
+    def of_span(blocks: Column, span: Column) -> Column:
+        first = F.shiftright(span.start, BLOCK_BITS)
+        last = F.shiftright(span.start + span.length, BLOCK_BITS)
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return unescaped(near.substr(span.start - F.shiftleft(first, BLOCK_BITS) + 1, span.length))
+
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{1 << BLOCK_BITS}}}+"), F.lit(0))
+    return F.element_at(F.transform(F.array(blocks), lambda known: F.array_join(
+        F.transform(loss, lambda span: of_span(known, span)), "")), 1)
