@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from stockroom.llm.tables import settle
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BITS_PER_ROW = 16
-MOST_BITS = 1 << 25
+MOST_BITS = 1 << 28
 
 
 def text_digest(text: Column) -> Column:
@@ -36,7 +38,9 @@ def repeated_bits(digests: DataFrame, bits: int) -> DataFrame:
         F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("set"))
 
 
-def _possibly_repeated(digests: DataFrame, repeated: DataFrame, bits: int) -> DataFrame:
+def possible_copies(digests: DataFrame, bits: int) -> DataFrame:
+    """Second pass: ``(id, digest, possible)``, false where the filter shows that no other row is equal."""
+    repeated = settle(repeated_bits(digests, bits), "repeated-bits")
     found = digests
     hits = F.lit(True)
     for i, at in enumerate(_positions(F.col("digest"), bits)):
@@ -47,6 +51,30 @@ def _possibly_repeated(digests: DataFrame, repeated: DataFrame, bits: int) -> Da
     return found.select("id", "digest", hits.alias("possible"))
 
 
+def digest_slices(digests: DataFrame, most_bits: int) -> tuple[list[DataFrame], int]:
+    """Ranges of the digests, each small enough for a filter of ``most_bits``, and the bits that they need."""
+    rows = digests.count()
+    slices = 1 << (rows * BITS_PER_ROW // most_bits).bit_length()
+    bits = min(most_bits, 1 << max(10, (rows // slices * BITS_PER_ROW).bit_length()))
+    if slices == 1:
+        return [digests], bits
+    starts = [f"{i * 16 ** 8 // slices:08x}" for i in range(slices)]
+    return [digests.where((F.col("digest") >= start) & (F.col("digest") < end))
+            for start, end in zip(starts, [*starts[1:], "g"])], bits
+
+
+def _judged(digests: DataFrame, bits: int) -> DataFrame:
+    marked = possible_copies(digests, bits)
+    possible = marked.where("possible").select("id", "digest")
+    groups = settle(possible.groupBy("digest").agg(F.min("id").alias("keep_id"),
+                                                   F.count("*").alias("group_size")), "copy-groups")
+    judged = possible.join(groups, "digest").select("id", "keep_id", "group_size", "digest")
+    unique = marked.where("not possible").select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
+    return judged.unionByName(unique).select(
+        "id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "digest")
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  most_bits: int = MOST_BITS) -> DataFrame:
     """``(id, keep_id, group_size, kept, digest)`` per row of ``docs``.
@@ -58,23 +86,18 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shuffled, grouped and judged by the whole digest, so the filter's errors
     cost time, never correctness.
 
-    The filter has 16 bits a row up to ``most_bits`` (a power of two), which
-    bounds the broadcast to ``most_bits / 64`` rows at any input size. Beyond
-    that the filter passes more unique rows on to the exact step.
+    A filter has 16 bits a row, so about one unique row in seventy is shuffled.
+    Where all rows would need more than ``most_bits`` (a power of two), ranges
+    of the digests are judged one after the other, each with its own filter.
+    This bounds a broadcast to ``most_bits / 64`` rows. Each task writes its
+    digests in order, so a range reads little more than its own rows.
 
     An empty table gives no rows. Repeated rows of one id count each, and all
     of them are kept if that id stays.
     """
-    digests = settle(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")),
-                     "digests")
-    bits = min(most_bits, 1 << max(10, (digests.count() * BITS_PER_ROW).bit_length()))
-    repeated = settle(repeated_bits(digests, bits), "repeated-bits")
-    marked = _possibly_repeated(digests, repeated, bits)
-    possible = marked.where("possible").select("id", "digest")
-    groups = settle(possible.groupBy("digest").agg(F.min("id").alias("keep_id"),
-                                                   F.count("*").alias("group_size")), "copy-groups")
-    judged = possible.join(groups, "digest").select("id", "keep_id", "group_size", "digest")
-    unique = marked.where("not possible").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
-    return judged.unionByName(unique).select(
-        "id", "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "digest")
+    digests = settle(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
+                     .sortWithinPartitions("digest"), "digests")
+    slices, bits = digest_slices(digests, most_bits)
+    if len(slices) == 1:
+        return _judged(digests, bits)
+    return reduce(DataFrame.unionByName, [settle(_judged(part, bits), "judged-digests") for part in slices])

@@ -74,6 +74,14 @@ def test_exact_copies_with_any_filter_size(spark):
     assert exact_dedup.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_few_unique_rows_are_shuffled_however_many_there_are(spark):
+    for rows in (1_000, 20_000):
+        digests = spark.range(rows).select("id", exact_dedup.text_digest(F.col("id").cast("string")).alias("digest"))
+        parts, bits = exact_dedup.digest_slices(digests, 1 << 14)
+        assert bits <= 1 << 14 and sum(part.count() for part in parts) == rows
+        assert sum(exact_dedup.possible_copies(part, bits).where("possible").count() for part in parts) < 0.03 * rows
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.sampled_from(["A", "b", "cc", "É", "\n", "\t "]), max_size=12))
 def test_fingerprint_follows_its_definition(parts):
