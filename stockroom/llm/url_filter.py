@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from stockroom.llm.tables import settle
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_share", "suffix_blocked"]
 SUFFIX_LABELS = (1, 2, 3)
+HELD_OUT = 5
 
 
 class Rule(NamedTuple):
@@ -88,44 +91,112 @@ def _suffix_statistics(labelled: DataFrame) -> DataFrame:
         ((F.sum("blocked") + 1) / (F.count("*") + 2)).alias("of_blocked")), "url-suffixes")
 
 
+@dataclass(frozen=True)
+class UrlModel:
+    """Boosted trees with the limit from which they block.
+
+    precision, recall: at that limit, on labelled URLs kept out of training.
+    """
+
+    trees: GBTClassificationModel
+    suffixes: DataFrame
+    limit: float
+    precision: float
+    recall: float
+
+    def blocks(self, rows: DataFrame) -> DataFrame:
+        """``rows`` (with ``url, host, path``) and a column ``blocks``."""
+        return self.trees.transform(_with_features(rows, self.suffixes)).withColumn(
+            "blocks", vector_to_array("probability")[1] >= self.limit)
+
+
+def _surely(hits: int, of: int, z: float = 2.33) -> float:
+    """The share that ``hits`` of ``of`` prove with 99 % confidence (Wilson's lower bound)."""
+    share = hits / of
+    return (share + z * z / (2 * of) - z * math.sqrt((share * (1 - share) + z * z / (4 * of)) / of)) / (1 + z * z / of)
+
+
+def _limit(trees: GBTClassificationModel, shown: DataFrame, precision: float) -> tuple[float, float, float]:
+    """The lowest limit, in hundredths, from which blocking is surely as precise as asked, its precision and recall."""
+    percent = F.floor(vector_to_array("probability")[1] * 100).cast("int").alias("percent")
+    found = trees.transform(shown).groupBy(percent).agg(F.count("*").alias("n"), F.sum("blocked").alias("bad"))
+    n = bad = 0
+    best = (1.01, 1.0, 0.0)
+    rows = found.orderBy(F.desc("percent")).collect()
+    all_bad = sum(row.bad for row in rows)
+    for row in rows:
+        n, bad = n + row.n, bad + row.bad
+        if _surely(bad, n) >= precision:
+            best = (row.percent / 100, bad / n, bad / all_bad)
+    return best
+
+
+def learn_urls(taught: DataFrame, most_rows: int = 100_000, rounds: int = 20, depth: int = 3,
+               precision: float = 0.9) -> UrlModel | None:
+    """Trees from ``url, host, path, blocked``; None unless both verdicts are taught.
+
+    A fifth of the URLs, chosen by a hash, is kept out of training and sets the
+    limit: the lowest from which surely ``precision`` of what is blocked should
+    be. Where none proves that, nothing is blocked.
+    Training and this choice each see about ``most_rows`` URLs at most, the
+    suffix statistics all that are not kept out. Each URL is shown a second
+    time as if its suffix were new, so new suffixes speak for neither verdict
+    and the limit holds for them too.
+    """
+    at = F.xxhash64("url")
+    kept_out = F.pmod(at, F.lit(HELD_OUT)) == 0
+    of_class = {r.blocked: r["count"] for r in taught.where(~kept_out).groupBy("blocked").count().collect()}
+    if len(of_class) < 2:
+        return None
+    rows = sum(of_class.values())
+    sample = taught.where(F.pmod(F.shiftrightunsigned(at, 20), F.lit(1_000_000)) < min(1.0, most_rows / rows) * 1_000_000)
+    suffixes = _suffix_statistics(taught.where(~kept_out))
+
+    def shown(urls: DataFrame) -> DataFrame:
+        return _with_features(urls, suffixes).unionByName(_with_features(urls, suffixes.limit(0)))
+
+    balance = F.when(F.col("blocked") == 1, 0.5 / of_class[1]).otherwise(0.5 / of_class[0])
+    trees = GBTClassifier(labelCol="blocked", featuresCol="features", weightCol="weight", maxIter=rounds,
+                          maxDepth=depth, seed=42).fit(shown(sample.where(~kept_out)).select(
+        "features", "blocked", (balance * rows).alias("weight")))
+    return UrlModel(trees, suffixes, *_limit(trees, shown(sample.where(kept_out)), precision))
+
+
+def taught_by_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``(url, host, path, blocked)`` of the URLs that a rule fits, on hosts that some rule covers whole.
+
+    Where rules name only paths, they say nothing about the rest of the host.
+    """
+    host = F.col("host")
+    whole_hosts = [rule for rule in rules if rule.path == "/"]
+    return urls.where(fitting_rule(host, F.lit("/"), whole_hosts).isNotNull()).select(
+        "url", "host", "path", (fitting_rule(host, F.col("path"), rules)["verdict"] == "block").cast("int").alias("blocked"))
+
+
+def with_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+
+
 def judge(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | None = None,
-          most_rows: int = 100_000, rounds: int = 20, depth: int = 3, surety: float = 0.8) -> DataFrame:
+          precision: float = 0.9) -> DataFrame:
     """``(page, host, path, rule, verdict)`` per row of ``pages``; ``page`` holds the whole row.
 
     ``labelled`` holds ``url`` and ``blocked`` (0 or 1); without it the URLs
-    that a rule fits teach their verdicts, on hosts that some rule covers
-    whole: where rules name only paths, they say nothing about the rest of the
-    host. The trees learn from about ``most_rows`` of them at most, chosen by a
-    hash of the URL, with both verdicts weighing the same; the suffix
-    statistics count all. A URL without a rule is blocked where the trees give
-    that a probability of ``surety`` or more. If only one verdict was ever
-    taught, it is given; if none was, URLs are allowed. Null URLs have empty host and path.
+    that a rule fits teach their verdicts, see :func:`taught_by_rules`. URLs
+    without a rule are judged by :func:`learn_urls`. If only one verdict was
+    ever taught, it is given; if none was, URLs are allowed. Null URLs have
+    empty host and path. Repeated rows stay repeated and get equal verdicts;
+    an empty table gives no rows.
     """
-    def parted(rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-
-    judged = parted(pages.select(F.struct("*").alias("page"), F.col("url"))).withColumn(
+    judged = with_parts(pages.select(F.struct("*").alias("page"), F.col("url"))).withColumn(
         "fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    whole_hosts = [rule for rule in rules if rule.path == "/"]
-    taught = parted(labelled.select("url", "blocked")) if labelled is not None else judged.where(
-        F.col("fit").isNotNull() & fitting_rule(F.col("host"), F.lit("/"), whole_hosts).isNotNull()).select(
-        "url", "host", "path", (F.col("fit.verdict") == "block").cast("int").alias("blocked"))
+    taught = with_parts(labelled.select("url", "blocked")) if labelled is not None else taught_by_rules(judged, rules)
     taught = settle(taught.where("blocked is not null"), "labelled-urls")
-    of_class = {r.blocked: r["count"] for r in taught.groupBy("blocked").count().collect()}
-    if len(of_class) < 2:
-        other = F.lit("block" if 1 in of_class else "allow")
-        guessed = judged.withColumn("guess", other)
+    model = learn_urls(taught, precision=precision)
+    if model:
+        guessed = model.blocks(judged)
     else:
-        share = min(1.0, most_rows / sum(of_class.values()))
-        sample = taught.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < share * 1_000_000)
-        suffixes = _suffix_statistics(taught)
-        balance = F.when(F.col("blocked") == 1, 0.5 / of_class[1]).otherwise(0.5 / of_class[0])
-        # Each URL is shown a second time as if its suffix were new, so that new suffixes speak for neither verdict.
-        shown = _with_features(sample, suffixes).unionByName(_with_features(sample, suffixes.limit(0)))
-        trees = GBTClassifier(labelCol="blocked", featuresCol="features", weightCol="weight", maxIter=rounds,
-                              maxDepth=depth, seed=42).fit(shown.select(
-            "features", "blocked", (balance * sum(of_class.values())).alias("weight")))
-        guessed = trees.transform(_with_features(judged, suffixes)).withColumn(
-            "guess", F.when(vector_to_array("probability")[1] >= surety, "block").otherwise("allow"))
-    return guessed.select("page", "host", "path", "fit.rule",
-                          F.coalesce("fit.verdict", "guess").alias("verdict"))
+        only_blocked = taught.agg(F.coalesce(F.min("blocked") == 1, F.lit(False))).first()[0]
+        guessed = judged.withColumn("blocks", F.lit(only_blocked))
+    return guessed.select("page", "host", "path", "fit.rule", F.coalesce(
+        "fit.verdict", F.when(F.col("blocks"), "block").otherwise("allow")).alias("verdict"))
