@@ -48,7 +48,8 @@ def _cells(distinct: DataFrame, pivots: dict[tuple[int, int], np.ndarray], radiu
                     row, cell = np.nonzero(near)
                     yield part.iloc[row].assign(cell=cell.astype("int32"), home=home[row] == cell)
 
-    return distinct.mapInPandas(placed, "label int, embedding array<double>, first long, copies long, "
+    label = distinct.schema["label"].dataType.simpleString()
+    return distinct.mapInPandas(placed, f"label {label}, embedding array<double>, first long, copies long, "
                                         "cell int, home boolean")
 
 
@@ -86,7 +87,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, per_cell: int = 4096,
 
     Needs ``vec_id, embedding, label``. Vectors of one label and length link
     at ``cosine`` or more, in double precision. Null labels and vectors that
-    are null, empty, zero or not finite throughout link with nothing.
+    are null, empty, zero or not finite throughout link with nothing. Labels
+    may be numbers or texts. Rows that repeat a ``vec_id`` count as vectors of
+    their own.
 
     Equal vectors are compared once and counted. A hash draws about one pivot
     per ``per_cell`` distinct vectors, or ``most_pivots`` in all. Each cell is
@@ -97,7 +100,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, per_cell: int = 4096,
     per linked vector, never their pairs.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-                          F.col("label").cast("int").alias("label"))
+                          "label")
     sound = F.col("label").isNotNull() & F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0), F.lit(False))

@@ -260,7 +260,8 @@ def clean(docs: DataFrame, index: LineIndex) -> DataFrame:
     lines. Columns of ``docs`` named like the two counts are replaced.
     """
     rows = docs.drop("n_lines", "n_dropped")
-    dropped = settle(dropped_lines(index), "dropped-lines").toDF("_holder", "_dropped")
+    holder = "_" * (1 + max(map(len, rows.columns)))  # longer than any name in use
+    dropped = settle(dropped_lines(index), "dropped-lines").toDF(holder, f"{holder}_")
     texts = rows.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,5 +287,5 @@ def clean(docs: DataFrame, index: LineIndex) -> DataFrame:
     schema = StructType([*rows.schema.fields, StructField("n_lines", LongType()),
                          StructField("n_dropped", LongType())])
     names = schema.names
-    return rows.join(dropped, F.col("doc_id") == F.col("_holder"), "left").drop("_holder").mapInArrow(
+    return rows.join(dropped, F.col("doc_id") == F.col(holder), "left").drop(holder).mapInArrow(
         cut, schema)

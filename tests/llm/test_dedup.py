@@ -145,3 +145,6 @@ def test_vectors_link_like_all_pairs(spark):
         assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {
             i: (len(links[i]), reach[i], reach[i] == i) for i in links}
     assert embedding_dedup.near_vectors(vectors.limit(0)).count() == 0
+    named = vectors.where("vec_id < 40").withColumn("label", F.concat(F.lit("class "), "label"))
+    same = lambda rows: sorted(map(tuple, embedding_dedup.near_vectors(rows, 0.93, per_cell=20).collect()))
+    assert same(named) == same(vectors.where("vec_id < 40"))
