@@ -27,9 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts lines that a document with a smaller ``doc_id`` also has; all documents stay."""
-    cleaned = line_dedup.clean(docs, line_dedup.insert(docs))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cuts lines that a document with a smaller ``doc_id`` also has; all documents stay.
+
+    ``n_chars`` counts what is left. Rows that repeat a ``doc_id`` keep their
+    lines; null texts become empty.
+    """
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias(""), *others).alias("doc"))
+    cleaned = line_dedup.clean(rows, line_dedup.insert(rows))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
