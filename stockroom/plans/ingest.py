@@ -121,15 +121,19 @@ class LandingLoader:
         good, bad = parse_lines(lines, FeedSpec.of(feed))
         good.write.parquet(self._dir("bronze", feed, run_id))
         bad.write.parquet(self._dir("quarantine", feed, run_id))
-        if not commit:
-            return
+        if commit:
+            self._file_counts(files, feed, run_id).write.parquet(self._dir("_manifest", feed, run_id))
+
+    def _file_counts(self, files: DataFrame, feed: str, run_id: str) -> DataFrame:
+        """The manifest rows of a written run, counted by many tasks and then brought to one file."""
         counts = files
         for kind, name in (("bronze", "rows_loaded"), ("quarantine", "rows_quarantined")):
             written = self.spark.read.parquet(self._dir(kind, feed, run_id))
             counts = counts.join(written.groupBy("file_name").agg(F.count(F.lit(1)).alias(name)), "file_name", "left")
-        counts.select("file_name", F.lit(run_id).alias("run_id"),
-                      *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("rows_loaded", "rows_quarantined")]
-                      ).coalesce(1).write.parquet(self._dir("_manifest", feed, run_id))
+        return counts.select(
+            "file_name", F.lit(run_id).alias("run_id"),
+            *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("rows_loaded", "rows_quarantined")]
+        ).repartition(1)
 
     def all_rows(self, feeds=FEEDS) -> DataFrame:
         """The bronze rows of all feeds in one table; columns that a feed lacks are NULL."""

@@ -55,3 +55,15 @@ def test_reordered_header_binds_by_name(spark):
         (4, "product_id is not a valid bigint")]
     types = {(r.column_name, r.data_type) for r in inferred_types(lines).collect()}
     assert ("product_id", "string") in types and ("price", "double") in types
+
+
+def test_the_manifest_is_not_counted_by_one_task(spark):
+    # Made-up landing lines.
+    rows = [("f1.csv", "suppliers", 1, "supplier_id"), ("f1.csv", "suppliers", 2, "7"), ("f2.csv", "suppliers", 1, "supplier_id")]
+    loader = LandingLoader(spark, run_dir(spark, "test-manifest"))
+    run = loader.load(spark.createDataFrame(rows, "file_name string, feed string, line_no int, line string"), "suppliers")
+    counts = loader._file_counts(spark.createDataFrame([("f1.csv",), ("f2.csv",)], "file_name string"), "suppliers", run)
+    assert "Coalesce 1" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, loader.manifest("suppliers").collect())) == [
+        ("f1.csv", run, 1, 0), ("f2.csv", run, 0, 0)]
