@@ -38,15 +38,16 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Sales naming a customer or product that no load of its feed delivered.
 
     The key sets are distinct ids of the dimension feeds; NULL ids are not
-    orphans. Copies of a sale are listed as often as they occur.
+    orphans. Copies of a sale are listed as often as they occur. A task holds its
+    share of the key sets and lets the sales pass, however many one customer has.
     """
     cust = (customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
             .withColumn("_known_customer", F.lit(True)))
     prod = (products.where(F.col("product_id").isNotNull()).select("product_id").distinct()
             .withColumn("_known_product", F.lit(True)))
     flagged = (sales.select("sale_id", "customer_id", "product_id", "sale_date", "source_file")
-               .join(cust, "customer_id", "left")
-               .join(prod, "product_id", "left")
+               .join(cust.hint("shuffle_hash"), "customer_id", "left")
+               .join(prod.hint("shuffle_hash"), "product_id", "left")
                .withColumn("missing_customer",
                            F.col("customer_id").isNotNull() & F.col("_known_customer").isNull())
                .withColumn("missing_product",

@@ -56,6 +56,14 @@ def test_csv_round_trip_is_exact(spark, table):
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
+def test_orphan_audit_sorts_no_sales(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = runs.orphan_sales_audit(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Sort" not in plan and "ShuffledHashJoin" in plan
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 
