@@ -56,6 +56,14 @@ def test_csv_round_trip_is_exact(spark, table):
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
+def test_csv_files_hold_a_limited_number_of_rows(spark):
+    df = spark.range(0, 25, 1, 1)
+    path = run_dir(spark, "test-csv-files")
+    write_csv(df, path, file_rows=10)
+    back = read_csv(spark, path, df.schema)
+    assert len(back.inputFiles()) == 3 and sorted(r.id for r in back.collect()) == list(range(25))
+
+
 def test_orphan_audit_sorts_no_sales(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
