@@ -149,3 +149,11 @@ def test_new_loads_are_merged_without_the_history(spark):
     broken = raw.withColumn("load_ts", F.raise_error(F.lit("history was read")).cast("timestamp"))
     dim = refresh.refresh_products(broken, st, arrived=raw.where(F.col("load_ts") > cut))
     assert rows(dim) == rows(silver.products_dimension(raw).select(*dim.columns))
+
+
+def test_a_single_part_is_written_by_all_tasks_that_hold_its_rows(spark):
+    st = store(spark)
+    df = spark.range(0, 100, 1, 4).withColumn("name", F.lit("x"))
+    out = st.publish_parts("silver", "one_part", df, F.lit(0), [0])
+    assert len(out.inputFiles()) == 4
+    assert rows(out) == rows(df) == rows(st.read("silver", "one_part"))
