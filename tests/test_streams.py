@@ -36,3 +36,9 @@ def test_daily_revenue_takes_small_files_at_once_and_keeps_days_in_few_tasks(spa
     assert sorted(map(tuple, out.collect())) == [(dt.date(2025, 1, d), 10.0, 20) for d in (1, 2, 3)]
     assert _batches(tmp_path / "checkpoint") == 1
     assert len([f for f in os.listdir(tmp_path / "checkpoint/state/0") if f.isdigit()]) == feeds.DATE_TASKS
+
+
+def test_clean_sales_stream_takes_small_files_at_once(spark, landing, tmp_path):
+    out = feeds.clean_sales_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), SCHEMA)
+    assert sorted(r.sale_id for r in out.collect()) == list(range(60))
+    assert _batches(tmp_path / "checkpoint") == 1
