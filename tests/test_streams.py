@@ -42,3 +42,9 @@ def test_clean_sales_stream_takes_small_files_at_once(spark, landing, tmp_path):
     out = feeds.clean_sales_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), SCHEMA)
     assert sorted(r.sale_id for r in out.collect()) == list(range(60))
     assert _batches(tmp_path / "checkpoint") == 1
+
+
+def test_ingest_sales_stream_takes_small_files_at_once(spark, landing, tmp_path):
+    out = feeds.ingest_sales_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), SCHEMA)
+    assert sorted(r.sale_id for r in out.collect()) == list(range(60))
+    assert _batches(tmp_path / "checkpoint") == 1
