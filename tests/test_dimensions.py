@@ -151,6 +151,23 @@ def test_new_loads_are_merged_without_the_history(spark):
     assert rows(dim) == rows(silver.products_dimension(raw).select(*dim.columns))
 
 
+def test_the_history_is_opened_only_for_late_loads(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "products_raw")
+    loads = [load for load, *_ in silver.loads_in_order(raw)]
+    last, newest = silver.load_time(loads[-2]), silver.load_time(loads[-1])
+    st, opened = store(spark), []
+
+    def history():
+        opened.append(1)
+        return raw
+
+    refresh.refresh_products(raw.where(F.col("load_ts") < last), st)
+    refresh.refresh_products(history, st, arrived=raw.where(F.col("load_ts") == newest))
+    assert not opened
+    dim = refresh.refresh_products(history, st, arrived=raw.where(F.col("load_ts") == last))
+    assert opened and rows(dim) == rows(silver.products_dimension(raw).select(*dim.columns))
+
+
 def test_a_single_part_is_written_by_all_tasks_that_hold_its_rows(spark):
     st = store(spark)
     df = spark.range(0, 100, 1, 4).withColumn("name", F.lit("x"))
