@@ -174,3 +174,18 @@ def test_a_single_part_is_written_by_all_tasks_that_hold_its_rows(spark):
     out = st.publish_parts("silver", "one_part", df, F.lit(0), [0])
     assert len(out.inputFiles()) == 4
     assert rows(out) == rows(df) == rows(st.read("silver", "one_part"))
+
+
+def test_pending_loads_are_cleaned_in_one_pass(spark, monkeypatch):
+    clean = silver.top_one_per_key
+    for table, refreshed, whole in (("customers_raw", refresh.refresh_customers, silver.customers_dimension),
+                                    ("products_raw", refresh.refresh_products, silver.products_dimension)):
+        raw = read_table(spark, data_dir("sf0.001"), table)
+        first = silver.load_time(silver.loads_in_order(raw)[0][0])
+        st, passes = store(spark), []
+        refreshed(raw.where(F.col("load_ts") == first), st)
+        with monkeypatch.context() as patched:
+            patched.setattr(silver, "top_one_per_key", lambda *args: passes.append(1) or clean(*args))
+            dim = refreshed(raw, st)
+        assert len(passes) == 1
+        assert rows(dim) == rows(whole(raw).select(*dim.columns))
