@@ -4,6 +4,7 @@ not matter."""
 
 from pyspark.sql import functions as F
 
+from stockroom.operators.scd1 import scd1_merge
 from stockroom.plans import refresh, silver
 from stockroom.session import run_dir
 from stockroom.sources.bronze import read_table
@@ -189,3 +190,20 @@ def test_pending_loads_are_cleaned_in_one_pass(spark, monkeypatch):
             dim = refreshed(raw, st)
         assert len(passes) == 1
         assert rows(dim) == rows(whole(raw).select(*dim.columns))
+
+
+def test_a_small_load_is_merged_without_shuffling_the_dimension(spark):
+    """Made-up rows: one known key, one new key and one that the load leaves alone."""
+    columns = "customer_id long, name string, is_email_missing boolean"
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dim = spark.createDataFrame([(1, "old", True), (2, "kept", None)], columns)
+        load = spark.createDataFrame([(1, None, False), (3, "new", True)], columns)
+        for small in (True, False):
+            out = scd1_merge(dim, load, "customer_id", insert_nulls=["is_email_missing"], small=small)
+            assert rows(out) == [(1, None, False), (2, "kept", None), (3, "new", None)]
+        plan = scd1_merge(dim, load, "customer_id", small=True)._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.sources.store import TableStore
 from stockroom.streaming import feeds
@@ -48,3 +49,16 @@ def test_ingest_sales_stream_takes_small_files_at_once(spark, landing, tmp_path)
     out = feeds.ingest_sales_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint"), SCHEMA)
     assert sorted(r.sale_id for r in out.collect()) == list(range(60))
     assert _batches(tmp_path / "checkpoint") == 1
+
+
+def test_a_large_load_in_one_file_is_stored_by_many_tasks(spark, tmp_path):
+    """One made-up load of 60,000 customers in a single file."""
+    load = spark.range(60_000).select(
+        F.col("id").alias("customer_id"), *[F.sha2(F.concat(F.lit(c), "id"), 512).alias(c) for c in ("name", "email", "city", "state")],
+        F.lit(dt.date(2025, 1, 1)).alias("signup_date"), F.lit("1").alias("phone"), F.lit(dt.datetime(2025, 2, 1)).alias("load_ts"))
+    load.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    out = feeds.customers_cdc_stream(spark, str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "store"), "one_file"),
+                                     str(tmp_path / "checkpoint"), load.schema)
+    assert out.count() == 60_000
+    stored = os.listdir(tmp_path / "checkpoint-history/batch=0")
+    assert len([f for f in stored if f.endswith(".parquet")]) > 1
